@@ -18,6 +18,12 @@ WGS84_SRID = 4326
 # Shortest length of one degree of latitude (m), at the equator.
 MIN_METRES_PER_DEGREE = 110574.0
 
+# First eccentricity squared of WGS 84, and the mean Earth radius (m).
+WGS84_E2 = 0.00669437999014
+MEAN_RADIUS = 6371008.8
+# Below this many metres the closed form is within a few millimetres of Vincenty.
+CLOSED_FORM_LIMIT_M = 150_000.0
+
 _B = (1 - WGS84_F) * WGS84_A
 _ITERATIONS = 20
 
@@ -43,70 +49,163 @@ def _safe_div(a: Column, b: Column) -> Column:
     return a / F.nullif(b, F.lit(0.0))
 
 
+def _ecef(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    phi, lam = F.radians(lat), F.radians(lon)
+    n = F.lit(WGS84_A) / F.sqrt(1 - WGS84_E2 * F.sin(phi) * F.sin(phi))
+    return n * F.cos(phi) * F.cos(lam), n * F.cos(phi) * F.sin(lam), n * (1 - WGS84_E2) * F.sin(phi)
+
+
+def chord_arc_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Closed form: the straight chord between the two points on the ellipsoid, bent onto the mean sphere.
+
+    Plain arithmetic, so it compiles into whole-stage code. Within 1 mm of
+    Vincenty up to tens of kilometres and about 1 cm at 100 km.
+    """
+    x1, y1, z1 = _ecef(lat1, lon1)
+    x2, y2, z2 = _ecef(lat2, lon2)
+    chord = F.sqrt((x1 - x2) * (x1 - x2) + (y1 - y2) * (y1 - y2) + (z1 - z2) * (z1 - z2))
+    return 2 * MEAN_RADIUS * F.asin(F.least(F.lit(1.0), chord / (2 * MEAN_RADIUS)))
+
+
 def geodesic_distance(
     lat1: str | Column, lon1: str | Column, lat2: str | Column | float, lon2: str | Column | float
 ) -> Column:
-    """Metres between two points on the WGS 84 ellipsoid (Vincenty's inverse formula).
+    """Metres between two points on the WGS 84 ellipsoid; null when a coordinate is null or NaN.
 
-    Null when a coordinate is null or NaN. Converges for all but nearly
-    antipodal pairs, where the last iterate is used.
+    Short distances use :func:`chord_arc_distance`; pairs farther apart than
+    :data:`CLOSED_FORM_LIMIT_M` use Vincenty's inverse formula, evaluated only
+    for those rows.
     """
     lat1, lon1 = _col(lat1), _col(lon1)
     lat2 = F.lit(float(lat2)) if isinstance(lat2, (int, float)) else _col(lat2)
     lon2 = F.lit(float(lon2)) if isinstance(lon2, (int, float)) else _col(lon2)
+    short = chord_arc_distance(lat1, lon1, lat2, lon2)
+    valid = has_coordinates(lat1, lon1) & has_coordinates(lat2, lon2)
+    return F.when(valid, F.when(short <= CLOSED_FORM_LIMIT_M, short).otherwise(vincenty_distance(lat1, lon1, lat2, lon2)))
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (keeps iterated expressions linear in size)."""
+    return F.transform(F.array(value), body)[0]
+
+
+def vincenty_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Vincenty's inverse formula on WGS 84, iterated with Spark's ``aggregate``.
+
+    Every intermediate is bound once per iteration, so the expression grows
+    linearly with the formula. Converges for all but nearly antipodal pairs,
+    where the last iterate is used.
+    """
     f = WGS84_F
     big_l = F.radians(lon2 - lon1)
     u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
     u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    su1, cu1, su2, cu2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def terms(lam: Column) -> dict[str, Column]:
-        sl, cl = F.sin(lam), F.cos(lam)
-        sin_sigma = F.sqrt((cu2 * sl) * (cu2 * sl) + (cu1 * su2 - su1 * cu2 * cl) * (cu1 * su2 - su1 * cu2 * cl))
-        cos_sigma = su1 * su2 + cu1 * cu2 * cl
-        sigma = F.atan2(sin_sigma, cos_sigma)
-        sin_alpha = F.coalesce(_safe_div(cu1 * cu2 * sl, sin_sigma), F.lit(0.0))
-        cos2_alpha = 1 - sin_alpha * sin_alpha
-        cos_2sm = F.coalesce(cos_sigma - _safe_div(2 * su1 * su2, cos2_alpha), F.lit(0.0))
-        return {
-            "sin_sigma": sin_sigma,
-            "cos_sigma": cos_sigma,
-            "sigma": sigma,
-            "sin_alpha": sin_alpha,
-            "cos2_alpha": cos2_alpha,
-            "cos_2sm": cos_2sm,
-        }
-
-    def step(acc: Column, _i: Column) -> Column:
-        t = terms(acc)
-        c = f / 16 * t["cos2_alpha"] * (4 + f * (4 - 3 * t["cos2_alpha"]))
-        inner = t["cos_2sm"] + c * t["cos_sigma"] * (-1 + 2 * t["cos_2sm"] * t["cos_2sm"])
-        return big_l + (1 - c) * f * t["sin_alpha"] * (t["sigma"] + c * t["sin_sigma"] * inner)
-
-    def finish(lam: Column) -> Column:
-        t = terms(lam)
-        u_sq = t["cos2_alpha"] * (WGS84_A * WGS84_A - _B * _B) / (_B * _B)
-        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        c2 = t["cos_2sm"]
-        delta_sigma = (
-            big_b
-            * t["sin_sigma"]
-            * (
-                c2
-                + big_b
-                / 4
-                * (
-                    t["cos_sigma"] * (-1 + 2 * c2 * c2)
-                    - big_b / 6 * c2 * (-3 + 4 * t["sin_sigma"] * t["sin_sigma"]) * (-3 + 4 * c2 * c2)
-                )
+    consts = F.struct(
+        big_l.alias("L"),
+        F.sin(u1).alias("su1"),
+        F.cos(u1).alias("cu1"),
+        F.sin(u2).alias("su2"),
+        F.cos(u2).alias("cu2"),
+    )
+
+    def terms(k: Column, lam: Column, body):
+        def with_sigma(sc: Column) -> Column:
+            sl, cl = sc["sl"], sc["cl"]
+            a = k["cu2"] * sl
+            b = k["cu1"] * k["su2"] - k["su1"] * k["cu2"] * cl
+            sin_sigma = F.sqrt(a * a + b * b)
+            cos_sigma = k["su1"] * k["su2"] + k["cu1"] * k["cu2"] * cl
+            return _let(
+                F.struct(sin_sigma.alias("ss"), cos_sigma.alias("cs"), sl.alias("sl")),
+                lambda t: _let(
+                    F.struct(
+                        t["ss"].alias("ss"),
+                        t["cs"].alias("cs"),
+                        F.atan2(t["ss"], t["cs"]).alias("sigma"),
+                        F.coalesce(_safe_div(k["cu1"] * k["cu2"] * t["sl"], t["ss"]), F.lit(0.0)).alias("sa"),
+                    ),
+                    lambda u: _let(
+                        F.struct(
+                            u["ss"].alias("ss"),
+                            u["cs"].alias("cs"),
+                            u["sigma"].alias("sigma"),
+                            u["sa"].alias("sa"),
+                            (1 - u["sa"] * u["sa"]).alias("c2a"),
+                        ),
+                        lambda v: body(
+                            _let(
+                                F.struct(
+                                    v["ss"].alias("ss"),
+                                    v["cs"].alias("cs"),
+                                    v["sigma"].alias("sigma"),
+                                    v["sa"].alias("sa"),
+                                    v["c2a"].alias("c2a"),
+                                    F.coalesce(
+                                        v["cs"] - _safe_div(2 * k["su1"] * k["su2"], v["c2a"]), F.lit(0.0)
+                                    ).alias("c2m"),
+                                ),
+                                lambda w: w,
+                            )
+                        ),
+                    ),
+                ),
             )
-        )
-        return F.when(t["sin_sigma"] == 0, F.lit(0.0)).otherwise(_B * big_a * (t["sigma"] - delta_sigma))
 
-    lam = F.aggregate(F.sequence(F.lit(1), F.lit(_ITERATIONS)), big_l, step, finish)
-    valid = has_coordinates(lat1, lon1) & has_coordinates(lat2, lon2)
-    return F.when(valid, lam)
+        return _let(F.struct(F.sin(lam).alias("sl"), F.cos(lam).alias("cl")), with_sigma)
+
+    def step(k: Column):
+        def update(lam: Column, _i: Column) -> Column:
+            def next_lam(t: Column) -> Column:
+                return _let(
+                    f / 16 * t["c2a"] * (4 + f * (4 - 3 * t["c2a"])),
+                    lambda c: k["L"]
+                    + (1 - c)
+                    * f
+                    * t["sa"]
+                    * (t["sigma"] + c * t["ss"] * (t["c2m"] + c * t["cs"] * (-1 + 2 * t["c2m"] * t["c2m"]))),
+                )
+
+            return terms(k, lam, next_lam)
+
+        return update
+
+    def finish(k: Column):
+        def result(lam: Column) -> Column:
+            def length(t: Column) -> Column:
+                u_sq = t["c2a"] * (WGS84_A * WGS84_A - _B * _B) / (_B * _B)
+                return _let(
+                    F.struct(
+                        (1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))).alias("A"),
+                        (u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))).alias("B"),
+                    ),
+                    lambda ab: F.when(t["ss"] == 0, F.lit(0.0)).otherwise(
+                        _B
+                        * ab["A"]
+                        * (
+                            t["sigma"]
+                            - ab["B"]
+                            * t["ss"]
+                            * (
+                                t["c2m"]
+                                + ab["B"]
+                                / 4
+                                * (
+                                    t["cs"] * (-1 + 2 * t["c2m"] * t["c2m"])
+                                    - ab["B"] / 6 * t["c2m"] * (-3 + 4 * t["ss"] * t["ss"]) * (-3 + 4 * t["c2m"] * t["c2m"])
+                                )
+                            )
+                        )
+                    ),
+                )
+
+            return terms(k, lam, length)
+
+        return result
+
+    return _let(
+        consts,
+        lambda k: F.aggregate(F.sequence(F.lit(1), F.lit(_ITERATIONS)), k["L"], step(k), finish(k)),
+    )
 
 
 def bounding_box(lat: float, lon: float, radius_m: float) -> tuple[float, float, float | None, float | None]:
