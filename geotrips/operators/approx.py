@@ -14,7 +14,9 @@ def approx_distinct_vehicles(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
     The sketch is mergeable, so partial sketches per task are combined in one
     small final step.
     """
-    est = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("vehicle_id"), lg_config_k))
+    # The sketch skips empty strings; a fixed prefix keeps '' as an id of its own.
+    tagged = F.concat(F.lit("#"), F.col("vehicle_id"))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k))
     return df.agg(F.coalesce(est, F.lit(0)).cast("long").alias("vehicle_count"))
 
 
