@@ -46,7 +46,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     Without a schema the column types are inferred, which costs a pass over the
     data; pass the schema for production reads.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("mode", "PERMISSIVE")
+    # An unquoted empty field is missing; a quoted one ("") is the empty string.
+    # Spark compares fields with nullValue after unquoting, so the read side
+    # names a value no field holds and lets the parser mark unquoted empties.
+    reader = (
+        spark.read.options(**_CSV_OPTIONS)
+        .option("mode", "PERMISSIVE")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+    )
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
