@@ -19,9 +19,19 @@ from geotrips.streaming import ingest as ingest_mod
 from geotrips.streaming import storage
 
 
-def refresh_silver(spark: SparkSession, bronze_path: str, silver_path: str, format: str = "parquet") -> DataFrame:
+# Layers are stored in one folder per event date, so date-bounded reads prune files.
+DATE_PARTITIONS = ["event_date"]
+
+
+def refresh_silver(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    format: str = "parquet",
+    partition_by: list[str] | None = DATE_PARTITIONS,
+) -> DataFrame:
     """Replace silver with the valid rows of the current bronze snapshot; a re-run gives the same table."""
-    overwrite_table(layers.clean(read_table(spark, bronze_path, format)), silver_path, format)
+    overwrite_table(layers.clean(read_table(spark, bronze_path, format)), silver_path, format, partition_by)
     return read_table(spark, silver_path, format)
 
 
@@ -111,7 +121,9 @@ def full_refresh(
     silver to the serving table again.
     """
     records = read_message_stream(spark, source_format, source_path, source_options)
-    query = ingest_mod.ingest(records, paths.bronze, paths.bronze_checkpoint, format, available_now=True)
+    query = ingest_mod.ingest(
+        records, paths.bronze, paths.bronze_checkpoint, format, available_now=True, partition_by=DATE_PARTITIONS
+    )
     query.awaitTermination()
     if not storage.exists(spark, paths.bronze):
         empty = ingest_mod.to_bronze(spark.createDataFrame([], BROKER_RECORD))

@@ -73,14 +73,20 @@ def _run(query) -> None:
 def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every record into a bronze table under a checkpoint, to the end of the topic."""
     root = workspace(spark, "bronze_stream_ingest")
-    _run(ingest.ingest(record_stream(spark, folder), f"{root}/bronze", f"{root}/_checkpoints/bronze"))
+    query = ingest.ingest(
+        record_stream(spark, folder), f"{root}/bronze", f"{root}/_checkpoints/bronze", partition_by=["event_date"]
+    )
+    _run(query)
     return spark.read.parquet(f"{root}/bronze")
 
 
 def stream_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Silver kept current by a stream: valid rows appended per micro-batch."""
     root = workspace(spark, "stream_silver_refresh")
-    _run(ingest.stream_silver(record_stream(spark, folder), f"{root}/silver", f"{root}/_checkpoints/silver"))
+    query = ingest.stream_silver(
+        record_stream(spark, folder), f"{root}/silver", f"{root}/_checkpoints/silver", partition_by=["event_date"]
+    )
+    _run(query)
     return spark.read.parquet(f"{root}/silver")
 
 

@@ -53,16 +53,23 @@ def append_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch to a table under a checkpoint (exactly-once file sink)."""
     writer = df.writeStream.format(format).outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, available_now, processing_time).start(path)
 
 
 def ingest(records: DataFrame, bronze_path: str, checkpoint: str, format: str = "parquet", **kw) -> StreamingQuery:
-    """Stream topic records into the append-only bronze table."""
+    """Stream topic records into the append-only bronze table.
+
+    Pass ``partition_by=["event_date"]`` to store one folder per event date;
+    late records land in their own date's folder.
+    """
     return append_stream(to_bronze(records), bronze_path, checkpoint, format, **kw)
 
 
