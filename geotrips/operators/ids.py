@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geotrips.session import checkpoint_root
+
 _ROW_BITS = 33
 
 
@@ -18,6 +20,7 @@ def assign_ids(df: DataFrame, start: int = 1, name: str = "id") -> DataFrame:
     partition. No shuffle, no global window, and a recomputed task yields the
     same ids.
     """
+    checkpoint_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
     pid = F.spark_partition_id()
     counts = {r["pid"]: r["n"] for r in fixed.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geotrips.functions.messages import encode_payload
 from geotrips.operators import trips
 from geotrips.schemas import MESSAGE
-from geotrips.session import use_utc, workspace
+from geotrips.session import checkpoint_root, use_utc, workspace
 from geotrips.sources.csv import read_csv, write_csv
 from geotrips.sources.messages import write_messages
 from geotrips.sources.tables import read_named, table_path
 
-from pyspark.sql import functions as F
-
 
 def trip_records(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
@@ -127,6 +126,7 @@ def publish_trip_messages(
     fields = trips.with_standin_positions(trips.trip_to_message(trips_df), seed)
     fields = fields.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE.fields])
     published = fields.select("*", encode_payload(*[F.col(f.name) for f in MESSAGE.fields]).alias("value"))
+    checkpoint_root(spark)
     published = published.checkpoint(eager=True)
     write_messages(published.select("value"), format, path, topic, options)
     return published

@@ -38,14 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     local session without the setting gets a private folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context_dir = jdir.get() if jdir.isDefined() else None
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+        root = context_dir
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="geotrips-")
-    spark.sparkContext.setCheckpointDir(root)
+    if context_dir is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
