@@ -36,6 +36,17 @@ def zone_pickup_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_dropoff_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and fare total per drop-off zone, named from the zone lookup (unknown zone -1)."""
+    per_zone = trips.groupBy(F.coalesce(F.col("DOLocationID"), F.lit(UNKNOWN_ZONE)).alias("location_id")).agg(
+        F.count(F.lit(1)).alias("trip_count"), _sum0("base_passenger_fare").alias("fare_sum")
+    )
+    names = broadcast_if_small(zones.select("location_id", "borough", F.col("zone").alias("zone_name")))
+    return per_zone.join(names, "location_id", "left").select(
+        "location_id", "borough", "zone_name", "trip_count", "fare_sum"
+    )
+
+
 def od_zone_counts(trips: DataFrame) -> DataFrame:
     """Trips per (pickup zone, drop-off zone), unknown zones as -1."""
     return trips.groupBy(

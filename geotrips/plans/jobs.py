@@ -35,6 +35,41 @@ def refresh_silver(
     return read_table(spark, silver_path, format)
 
 
+# Rows per file a compacted layer aims for.
+COMPACT_ROWS_PER_FILE = 5_000_000
+
+
+def compact_layer(
+    spark: SparkSession,
+    source_path: str,
+    target_path: str,
+    format: str = "parquet",
+    rows_per_file: int = COMPACT_ROWS_PER_FILE,
+    partition_by: list[str] | None = DATE_PARTITIONS,
+) -> DataFrame:
+    """Rewrite a layer of many small micro-batch files as fewer, larger files per event date.
+
+    Rows are dealt round-robin over the tasks, not by date or value, so a day
+    or a set of repeated rows holding most of the data is still written by
+    many tasks (Spark sorts before a round-robin exchange, so a retried task
+    gets the same rows). Each task writes
+    one file per date it holds, capped at ``rows_per_file`` rows, sorted by
+    vehicle and time so Parquet statistics let readers skip row groups. The
+    rows are unchanged. The target must be a different path from the source.
+    """
+    layer = read_table(spark, source_path, format)
+    total = layer.count()
+    tasks = max(1, -(-total // rows_per_file))
+    laid_out = layer.repartition(tasks).sortWithinPartitions(
+        *(partition_by or []), "vehicle_id", "event_time"
+    )
+    writer = laid_out.write.format(format).mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(target_path)
+    return read_table(spark, target_path, format)
+
+
 def write_rejects(spark: SparkSession, bronze_path: str, rejects_path: str, format: str = "parquet") -> DataFrame:
     """Replace the quarantine table beside silver with the rows silver drops and why."""
     overwrite_table(layers.rejects(read_table(spark, bronze_path, format)), rejects_path, format)

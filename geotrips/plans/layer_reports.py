@@ -90,6 +90,16 @@ SELECT vehicle_id, event_date, count(*) AS trip_count, avg(speed) AS avg_speed
 FROM ({SILVER_SQL}) GROUP BY vehicle_id, event_date"""
 
 
+def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze rewritten as fewer, date-partitioned, sorted files under the checkpoint folder."""
+    use_utc(spark)
+    root = workspace(spark, "bronze_compaction")
+    return jobs.compact_layer(spark, table_path(folder, "bronze_events"), f"{root}/bronze")
+
+
+BRONZE_COMPACTION_SQL = "SELECT * FROM bronze_events"
+
+
 def serving_id_assign(spark: SparkSession, folder: str, start: int = 1) -> DataFrame:
     """Silver rows to be served, numbered ``start .. start + n - 1``."""
     return assign_ids(silver(spark, folder).select(*SERVING_COLUMNS), start=start)

@@ -35,6 +35,22 @@ FROM t LEFT JOIN zones z ON z.location_id = t.location_id
 GROUP BY t.location_id, z.borough, z.zone"""
 
 
+def zone_dropoff_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and fares per drop-off zone, with the zone's names."""
+    return trips.zone_dropoff_counts(trip_records(spark, folder), read_named(spark, folder, "zones"))
+
+
+ZONE_DROPOFF_COUNTS_SQL = """
+WITH t AS (
+  SELECT coalesce(DOLocationID, -1) AS location_id,
+         CASE WHEN isnan(base_passenger_fare) THEN NULL ELSE base_passenger_fare END AS fare
+  FROM trip_records
+)
+SELECT t.location_id, z.borough, z.zone AS zone_name, count(*) AS trip_count, coalesce(sum(t.fare), 0.0) AS fare_sum
+FROM t LEFT JOIN zones z ON z.location_id = t.location_id
+GROUP BY t.location_id, z.borough, z.zone"""
+
+
 def od_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Trips per pickup and drop-off zone pair."""
     return trips.od_zone_counts(trip_records(spark, folder))

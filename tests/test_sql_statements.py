@@ -30,6 +30,8 @@ CASES = [
     (geo.position_grid_counts, geo.POSITION_GRID_COUNTS_SQL),
     (trip.zone_pickup_counts, trip.ZONE_PICKUP_COUNTS_SQL),
     (trip.od_zone_counts, trip.OD_ZONE_COUNTS_SQL),
+    (trip.zone_dropoff_counts, trip.ZONE_DROPOFF_COUNTS_SQL),
+    (layer.bronze_compaction, layer.BRONZE_COMPACTION_SQL),
     (trip.trip_hourly_demand, trip.TRIP_HOURLY_DEMAND_SQL),
     (trip.licence_trip_totals, trip.LICENCE_TRIP_TOTALS_SQL),
     (trip.trip_to_message, trip.TRIP_TO_MESSAGE_SQL),
