@@ -14,8 +14,8 @@ from geotrips.functions.messages import decode_messages
 from geotrips.operators import approx, message_quality
 from geotrips.session import use_utc, workspace
 from geotrips.sources.messages import read_message_stream
-from geotrips.sources.tables import read_named
-from geotrips.streaming import ingest, views
+from geotrips.sources.tables import read_named, table_path
+from geotrips.streaming import ingest, storage, views
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,11 +24,15 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The records of ``<folder>/gps_messages.parquet`` as a stream from the earliest one."""
+    """The records of ``<folder>/gps_messages.parquet`` (a file or a folder of parts) as a stream."""
     use_utc(spark)
-    options = {"pathGlobFilter": "gps_messages.parquet"}
+    options: dict[str, str] = {}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    path = table_path(folder, "gps_messages")
+    if storage.is_dir(spark, path):
+        return read_message_stream(spark, "parquet", path, options)
+    options["pathGlobFilter"] = "gps_messages.parquet"
     return read_message_stream(spark, "parquet", folder, options)
 
 

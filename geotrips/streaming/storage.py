@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
     """Numbers of the ``<root>/v=<n>`` folders whose write completed (they hold _SUCCESS)."""
     fs, p = _fs(spark, root)
