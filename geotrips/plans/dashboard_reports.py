@@ -16,7 +16,7 @@ from geotrips.functions.labels import district_label as label_of
 from geotrips.operators import approx, dashboard
 from geotrips.operators.filters import apply_filters
 from geotrips.schemas import POINT
-from geotrips.session import use_utc
+from geotrips.session import use_utc, workspace
 from geotrips.sources.csv import write_csv
 from geotrips.sources.tables import read_named
 
@@ -211,10 +211,12 @@ SELECT * FROM base ORDER BY event_time DESC NULLS FIRST, id ASC"""
 
 
 def filtered_csv_export(spark: SparkSession, folder: str, out_path: str | None = None, **filters) -> DataFrame:
-    """Every filtered row, newest first, written as a headed CSV folder when ``out_path`` is given."""
+    """Every filtered row, newest first, written as a headed CSV folder.
+
+    Without ``out_path`` the folder goes under the shared checkpoint folder.
+    """
     rows = dashboard.newest_first(filtered_rows(spark, folder, **filters))
-    if out_path:
-        write_csv(rows, out_path)
+    write_csv(rows, out_path or f"{workspace(spark, 'filtered_csv_export')}/export_csv")
     return rows
 
 
