@@ -20,19 +20,23 @@ from geotrips.schemas import BRONZE_FIELDS
 RECORD_COLUMNS = ["partition", "offset", "timestamp"]
 
 
-def to_bronze(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def with_ingestion_time(df: DataFrame, now=None) -> DataFrame:
+    """Stamp ``ingestion_time``: the processing time (one value per micro-batch), or ``now`` when given."""
+    stamp = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    return df.withColumn("ingestion_time", stamp)
+
+
+def to_bronze(records: DataFrame, keep: list[str] | None = None, now=None) -> DataFrame:
     """Decode broker records into bronze rows, one per record however malformed.
 
     ``ingestion_time`` is the processing time, one value per micro-batch (or
-    per batch query). ``keep`` carries broker columns along for callers that
-    need them.
+    per batch query), or ``now`` when given. ``keep`` carries broker columns
+    along for callers that need them.
     """
     keep = keep or []
     decoded = decode_messages(records, keep=keep)
-    bronze = (
-        decoded.withColumn("event_time", parse_event_time("event_time"))
-        .withColumn("ingestion_time", F.current_timestamp())
-        .withColumn("event_date", utc_date("event_time"))
+    bronze = with_ingestion_time(decoded.withColumn("event_time", parse_event_time("event_time")), now).withColumn(
+        "event_date", utc_date("event_time")
     )
     return bronze.select(*BRONZE_FIELDS, *keep)
 
