@@ -129,9 +129,9 @@ def stream_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch of a bronze ingest: rows, event-time span, and planning-to-commit time."""
     root = workspace(spark, "ingest_batch_metrics")
-    query = ingest.ingest(record_stream(spark, folder), f"{root}/bronze", f"{root}/_checkpoints/bronze")
-    _run(query)
-    return ingest.batch_metrics(spark, query, spark.read.parquet(f"{root}/bronze"))
+    checkpoint = f"{root}/_checkpoints/bronze"
+    _run(ingest.ingest(record_stream(spark, folder), f"{root}/bronze", checkpoint))
+    return ingest.batch_metrics(spark, checkpoint, spark.read.parquet(f"{root}/bronze"))
 
 
 def approx_top_vehicles(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:

@@ -112,35 +112,45 @@ def ingest_with_quarantine(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def batch_metrics(spark, query: StreamingQuery, bronze: DataFrame) -> DataFrame:
-    """Per micro-batch of a finished ingest: rows, span of event times, and planning-to-commit time.
+def batch_metrics(spark, checkpoint: str, bronze: DataFrame) -> DataFrame:
+    """Per committed micro-batch of an ingest: rows, span of event times, planning-to-commit time.
 
-    Progress reports (one small record per batch, kept by the query) give each
-    batch's id and duration; the bronze rows of a batch share one
-    ``ingestion_time``, so the n-th batch with rows matches the n-th distinct
-    ingestion time.
+    Read from the query's checkpoint, so it survives restarts and covers every
+    batch: each offsets entry records the batch's planning timestamp, which is
+    the ``ingestion_time`` its bronze rows carry, and each commit file's
+    modification time marks its commit. Batches without rows show 0 rows.
     """
-    from pyspark.sql import Window
-
-    progress = [
-        (int(p["batchId"]), int(p["numInputRows"]), p["timestamp"], int(p["durationMs"].get("triggerExecution", 0)))
-        for p in query.recentProgress
-        if p.get("numInputRows", 0) > 0
-    ]
-    reports = spark.createDataFrame(progress, "batch_id long, input_rows long, planned_at string, duration_ms long")
-    reports = reports.withColumn("n", F.row_number().over(Window.orderBy("batch_id")))
+    planned = (
+        spark.read.text(f"{checkpoint}/offsets")
+        .select(
+            F.col("_metadata.file_name").cast("long").alias("batch_id"),
+            F.get_json_object("value", "$.batchTimestampMs").cast("long").alias("planned_ms"),
+        )
+        .filter(F.col("planned_ms").isNotNull() & F.col("batch_id").isNotNull())
+    )
+    committed = (
+        spark.read.text(f"{checkpoint}/commits")
+        .select(
+            F.col("_metadata.file_name").cast("long").alias("batch_id"),
+            F.col("_metadata.file_modification_time").alias("committed_at"),
+        )
+        .filter(F.col("batch_id").isNotNull())
+        .distinct()
+    )
     per_batch = bronze.groupBy("ingestion_time").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
-    per_batch = per_batch.withColumn("n", F.row_number().over(Window.orderBy("ingestion_time")))
-    return reports.join(per_batch, "n", "left").select(
+    batches = planned.join(committed, "batch_id").select(
+        "batch_id", F.timestamp_millis("planned_ms").alias("planned_at"), "committed_at"
+    )
+    return batches.join(per_batch, batches["planned_at"] == per_batch["ingestion_time"], "left").select(
         "batch_id",
-        "ingestion_time",
-        "row_count",
+        "planned_at",
+        "committed_at",
+        ((F.unix_micros("committed_at") - F.unix_micros("planned_at")) / 1000).cast("long").alias("duration_ms"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"),
         "first_event_time",
         "last_event_time",
-        F.to_timestamp("planned_at").alias("planned_at"),
-        "duration_ms",
     )

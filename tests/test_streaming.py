@@ -47,7 +47,13 @@ def test_ingestion_time_is_one_value_per_micro_batch(spark, odd, scratch):
     split_topic(spark, odd, f"{scratch}/topic", 3)
     bronze = f"{scratch}/bronze"
     ingest.ingest(stream(spark, f"{scratch}/topic"), bronze, f"{scratch}/ck").awaitTermination()
-    assert spark.read.parquet(bronze).select("ingestion_time").distinct().count() == 3
+    rows = spark.read.parquet(bronze)
+    assert rows.select("ingestion_time").distinct().count() == 3
+    metrics = ingest.batch_metrics(spark, f"{scratch}/ck", rows).orderBy("batch_id").collect()
+    assert [m.batch_id for m in metrics] == [0, 1, 2]
+    assert sum(m.row_count for m in metrics) == rows.count()
+    assert all(m.row_count > 0 and m.duration_ms >= 0 for m in metrics)
+    assert all(m.first_event_time <= m.last_event_time for m in metrics)
 
 
 def gold_map(df):
