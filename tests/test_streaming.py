@@ -109,3 +109,25 @@ def test_quarantine_and_serving_append_exactly_once(spark, odd, scratch):
     assert rows.count() == n
     ids = sorted(r.id for r in rows.select("id").collect())
     assert ids == list(range(1000, 1000 + n))
+
+
+def test_full_refresh_twice_keeps_layers_and_appends_serving_again(spark, odd, scratch):
+    from geotrips.plans import jobs
+    from geotrips.plans.serving_table import ServingTable
+
+    topic = f"{scratch}/topic"
+    split_topic(spark, odd, topic, 2)
+    paths = jobs.LayerPaths(f"{scratch}/lake")
+    target = ServingTable(path=f"{scratch}/serving")
+    options = {"recursiveFileLookup": "true"}
+    gold1 = gold_map(jobs.full_refresh(spark, "parquet", topic, options, paths, target))
+    bronze1 = spark.read.parquet(paths.bronze).count()
+    served1 = target.read(spark).count()
+    gold2 = gold_map(jobs.full_refresh(spark, "parquet", topic, options, paths, target))
+    assert gold1 == gold2
+    assert spark.read.parquet(paths.bronze).count() == bronze1 == read_named(spark, odd, "gps_messages").count()
+    silver = spark.read.parquet(paths.silver).count()
+    assert sum(v[1] for v in gold2.values()) == silver == served1
+    table = target.read(spark)
+    assert table.count() == 2 * served1
+    assert table.select("id").distinct().count() == 2 * served1
