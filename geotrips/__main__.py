@@ -95,7 +95,6 @@ def main(argv: list[str] | None = None) -> None:
             args.format,
             available_now=not args.continuous,
             processing_time=args.interval if args.continuous else None,
-            partition_by=jobs.DATE_PARTITIONS,
         )
         query.awaitTermination()
     elif args.command == "silver":

@@ -30,8 +30,16 @@ def refresh_silver(
     format: str = "parquet",
     partition_by: list[str] | None = DATE_PARTITIONS,
 ) -> DataFrame:
-    """Replace silver with the valid rows of the current bronze snapshot; a re-run gives the same table."""
-    overwrite_table(layers.clean(read_table(spark, bronze_path, format)), silver_path, format, partition_by)
+    """Replace silver with the valid rows of the current bronze snapshot; a re-run gives the same table.
+
+    Stored one folder per event date. A rebalance on the date lets adaptive
+    execution size the files of each date and split a date holding most of
+    the rows over many tasks, instead of every task writing a file per date.
+    """
+    silver = layers.clean(read_table(spark, bronze_path, format))
+    if partition_by:
+        silver = silver.hint("rebalance", *partition_by)
+    overwrite_table(silver, silver_path, format, partition_by)
     return read_table(spark, silver_path, format)
 
 
@@ -156,9 +164,7 @@ def full_refresh(
     silver to the serving table again.
     """
     records = read_message_stream(spark, source_format, source_path, source_options)
-    query = ingest_mod.ingest(
-        records, paths.bronze, paths.bronze_checkpoint, format, available_now=True, partition_by=DATE_PARTITIONS
-    )
+    query = ingest_mod.ingest(records, paths.bronze, paths.bronze_checkpoint, format, available_now=True)
     query.awaitTermination()
     if not storage.exists(spark, paths.bronze):
         empty = ingest_mod.to_bronze(spark.createDataFrame([], BROKER_RECORD))

@@ -71,8 +71,10 @@ def append_stream(
 def ingest(records: DataFrame, bronze_path: str, checkpoint: str, format: str = "parquet", **kw) -> StreamingQuery:
     """Stream topic records into the append-only bronze table.
 
-    Pass ``partition_by=["event_date"]`` to store one folder per event date;
-    late records land in their own date's folder.
+    Bronze is an append log: each micro-batch adds one file per task. Passing
+    ``partition_by=["event_date"]`` would make every task write a file per
+    date it sees, late dates included, so bronze stays unpartitioned and
+    :func:`geotrips.plans.jobs.compact_layer` later rewrites it by date.
     """
     return append_stream(to_bronze(records), bronze_path, checkpoint, format, **kw)
 
