@@ -89,6 +89,24 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def within_distance(
+    lat1: str | Column, lon1: str | Column, lat2: str | Column | float, lon2: str | Column | float, radius_m: float
+) -> Column:
+    """Distance on the WGS 84 ellipsoid at most ``radius_m``; false or null otherwise.
+
+    Up to :data:`CLOSED_FORM_LIMIT_M` only the closed form is needed, which keeps
+    the predicate inside whole-stage generated code; larger radii use
+    :func:`geodesic_distance`.
+    """
+    if radius_m > CLOSED_FORM_LIMIT_M:
+        return geodesic_distance(lat1, lon1, lat2, lon2) <= F.lit(float(radius_m))
+    lat1, lon1 = _col(lat1), _col(lon1)
+    lat2 = F.lit(float(lat2)) if isinstance(lat2, (int, float)) else _col(lat2)
+    lon2 = F.lit(float(lon2)) if isinstance(lon2, (int, float)) else _col(lon2)
+    valid = has_coordinates(lat1, lon1) & has_coordinates(lat2, lon2)
+    return valid & (chord_arc_distance(lat1, lon1, lat2, lon2) <= F.lit(float(radius_m)))
+
+
 def vincenty_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Vincenty's inverse formula on WGS 84, iterated with Spark's ``aggregate``.
 
