@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from geotrips.operators import layers
 from geotrips.sources.messages import read_message_stream
 from geotrips.sources.tables import read_named
-from geotrips.streaming import ingest, views
+from geotrips.streaming import ingest, storage, views
 
 
 def split_topic(spark, folder, topic_dir, parts):
@@ -70,10 +70,10 @@ def test_stream_views_equal_batch_after_restarts(spark, odd, scratch):
 
     views.stream_gold(stream(spark, topic), f"{scratch}/gold", f"{scratch}/ck_gold").awaitTermination()
     views.stream_gold(stream(spark, topic), f"{scratch}/gold", f"{scratch}/ck_gold").awaitTermination()
-    assert gold_map(views.read_current(spark, f"{scratch}/gold")) == gold_map(layers.vehicle_stats(silver_batch))
+    assert gold_map(views.read_current(spark, f"{scratch}/gold", ["vehicle_id"])) == gold_map(layers.vehicle_stats(silver_batch))
 
     views.stream_hourly_vehicles(stream(spark, topic), f"{scratch}/hv", f"{scratch}/ck_hv").awaitTermination()
-    hourly = {r.window_start: (r.record_count, r.vehicle_count) for r in views.hourly_counts(views.read_current(spark, f"{scratch}/hv")).collect()}
+    hourly = {r.window_start: (r.record_count, r.vehicle_count) for r in views.hourly_counts(views.read_current(spark, f"{scratch}/hv", ["window_start", "vehicle_id"])).collect()}
     from geotrips.functions.timeparts import utc_hour_start
 
     expected = {
@@ -85,7 +85,7 @@ def test_stream_views_equal_batch_after_restarts(spark, odd, scratch):
     assert hourly == expected
 
     views.stream_latest_positions(stream(spark, topic), f"{scratch}/latest", f"{scratch}/ck_latest").awaitTermination()
-    latest = {r.vehicle_id: r.event_time for r in views.read_current(spark, f"{scratch}/latest").collect()}
+    latest = {r.vehicle_id: r.event_time for r in views.read_current(spark, f"{scratch}/latest", ["vehicle_id"]).collect()}
     newest = {r.vehicle_id: r.t for r in silver_batch.groupBy("vehicle_id").agg(F.max("event_time").alias("t")).collect()}
     assert latest == newest
 
@@ -131,3 +131,21 @@ def test_full_refresh_twice_keeps_layers_and_appends_serving_again(spark, odd, s
     table = target.read(spark)
     assert table.count() == 2 * served1
     assert table.select("id").distinct().count() == 2 * served1
+
+
+def test_change_log_snapshots_give_the_same_view(spark, odd, scratch):
+    topic = f"{scratch}/topic"
+    split_topic(spark, odd, topic, 4)
+    root = f"{scratch}/gold"
+    query = views.stream_gold(stream(spark, topic), root, f"{scratch}/ck")
+    query.awaitTermination()
+    plain = gold_map(views.read_current(spark, root, ["vehicle_id"]))
+    changes = spark.read.parquet(f"{root}/changes")
+    assert changes.select("batch").distinct().count() == 4
+    last = changes.filter("batch = 3").drop("batch")
+    replayed = spark.createDataFrame(last.collect(), last.schema)
+    views.merge_updates(spark, root, replayed, ["vehicle_id"], 3, snapshot_every=3)
+    assert storage.committed_versions(spark, f"{root}/snapshots", "upto=") == [3]
+    assert gold_map(views.read_current(spark, root, ["vehicle_id"])) == plain
+    silver = layers.clean(ingest.to_bronze(read_named(spark, odd, "gps_messages")))
+    assert plain == gold_map(layers.vehicle_stats(silver))
