@@ -125,7 +125,7 @@ def batch_metrics(spark, checkpoint: str, bronze: DataFrame) -> DataFrame:
     planned = (
         spark.read.text(f"{checkpoint}/offsets")
         .select(
-            F.col("_metadata.file_name").cast("long").alias("batch_id"),
+            F.col("_metadata.file_name").try_cast("long").alias("batch_id"),
             F.get_json_object("value", "$.batchTimestampMs").cast("long").alias("planned_ms"),
         )
         .filter(F.col("planned_ms").isNotNull() & F.col("batch_id").isNotNull())
@@ -133,7 +133,7 @@ def batch_metrics(spark, checkpoint: str, bronze: DataFrame) -> DataFrame:
     committed = (
         spark.read.text(f"{checkpoint}/commits")
         .select(
-            F.col("_metadata.file_name").cast("long").alias("batch_id"),
+            F.col("_metadata.file_name").try_cast("long").alias("batch_id"),
             F.col("_metadata.file_modification_time").alias("committed_at"),
         )
         .filter(F.col("batch_id").isNotNull())
