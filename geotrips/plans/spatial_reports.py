@@ -9,6 +9,21 @@ from geotrips.plans.dashboard_reports import served_points
 from geotrips.sources.tables import read_named
 
 
+# Metres between (lat, lon) columns and a centre: the ellipsoid chord bent onto the mean sphere.
+_CHORD_ARC_SQL = """2 * 6371008.8 * asin(least(1.0, sqrt(
+    pow(6378137 / sqrt(1 - 0.00669437999014 * pow(sin(radians({lat})), 2)) * cos(radians({lat})) * cos(radians({lon}))
+      - 6378137 / sqrt(1 - 0.00669437999014 * pow(sin(radians({clat})), 2)) * cos(radians({clat})) * cos(radians({clon})), 2)
+  + pow(6378137 / sqrt(1 - 0.00669437999014 * pow(sin(radians({lat})), 2)) * cos(radians({lat})) * sin(radians({lon}))
+      - 6378137 / sqrt(1 - 0.00669437999014 * pow(sin(radians({clat})), 2)) * cos(radians({clat})) * sin(radians({clon})), 2)
+  + pow(6378137 / sqrt(1 - 0.00669437999014 * pow(sin(radians({lat})), 2)) * (1 - 0.00669437999014) * sin(radians({lat}))
+      - 6378137 / sqrt(1 - 0.00669437999014 * pow(sin(radians({clat})), 2)) * (1 - 0.00669437999014) * sin(radians({clat})), 2)
+) / (2 * 6371008.8)))"""
+
+_HAS_COORDINATES_SQL = (
+    "latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)"
+)
+
+
 def point_distance(spark: SparkSession, folder: str, lat: float = 21.0, lon: float = 106.6) -> DataFrame:
     """Metres on the WGS 84 ellipsoid from each served point to a centre."""
     return spatial.with_distance(served_points(spark, folder), lat, lon).select("id", "distance_m")
@@ -23,6 +38,12 @@ def radius_filter(
     )
 
 
+RADIUS_FILTER_SQL = f"""
+SELECT id, vehicle_id, event_time, latitude, longitude, speed FROM gps_points
+WHERE {_HAS_COORDINATES_SQL}
+  AND {_CHORD_ARC_SQL.format(lat="latitude", lon="longitude", clat="21.5", clon="106.3")} <= 5000"""
+
+
 def radius_search(
     spark: SparkSession,
     folder: str,
@@ -35,6 +56,13 @@ def radius_search(
     return spatial.radius_search(served_points(spark, folder), lat, lon, radius_m, limit)
 
 
+RADIUS_SEARCH_SQL = f"""
+SELECT vehicle_id, event_time, latitude, longitude, speed FROM gps_points
+WHERE {_HAS_COORDINATES_SQL}
+  AND {_CHORD_ARC_SQL.format(lat="latitude", lon="longitude", clat="21.0", clon="106.6")} <= 1000
+ORDER BY event_time DESC NULLS FIRST, id ASC LIMIT 200"""
+
+
 def nearest_points(spark: SparkSession, folder: str, lat: float = 21.0, lon: float = 106.6, k: int = 10) -> DataFrame:
     """The k served points nearest to a centre, with their distances."""
     return spatial.nearest(served_points(spark, folder), lat, lon, k)
@@ -46,6 +74,23 @@ def centre_radius_counts(spark: SparkSession, folder: str, radius_m: float = 100
     return spatial.centre_radius_counts(served_points(spark, folder), centres, radius_m)
 
 
+CENTRE_RADIUS_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT district_id, district_name,
+         list_sum(ring_lat[1:len(ring_lat) - 1]) / (len(ring_lat) - 1) AS c_lat,
+         list_sum(ring_lon[1:len(ring_lon) - 1]) / (len(ring_lon) - 1) AS c_lon
+  FROM districts
+),
+p AS (SELECT latitude, longitude FROM gps_points WHERE {_HAS_COORDINATES_SQL}),
+hits AS (
+  SELECT c.district_id, count(*) AS n FROM c JOIN p
+    ON {_CHORD_ARC_SQL.format(lat="p.latitude", lon="p.longitude", clat="c.c_lat", clon="c.c_lon")} <= 1000
+  GROUP BY c.district_id
+)
+SELECT c.district_id, c.district_name, coalesce(hits.n, 0) AS point_count
+FROM c LEFT JOIN hits ON hits.district_id = c.district_id"""
+
+
 def district_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """The district polygon containing each served point."""
     return spatial.assign_districts(served_points(spark, folder), read_named(spark, folder, "districts"))

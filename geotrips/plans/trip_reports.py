@@ -124,6 +124,9 @@ def trip_sample_csv(spark: SparkSession, folder: str, n: int = SAMPLE_ROWS) -> D
     return sample
 
 
+TRIP_SAMPLE_CSV_SQL = "SELECT * FROM trip_records LIMIT 50000"
+
+
 def publish_trip_messages(
     spark: SparkSession,
     trips_df: DataFrame,

@@ -28,6 +28,10 @@ CASES = [
     (dash.filtered_csv_export, dash.FILTERED_CSV_EXPORT_SQL),
     (dash.district_label, dash.DISTRICT_LABEL_SQL),
     (geo.position_grid_counts, geo.POSITION_GRID_COUNTS_SQL),
+    (geo.radius_filter, geo.RADIUS_FILTER_SQL),
+    (geo.radius_search, geo.RADIUS_SEARCH_SQL),
+    (geo.centre_radius_counts, geo.CENTRE_RADIUS_COUNTS_SQL),
+    (trip.trip_sample_csv, trip.TRIP_SAMPLE_CSV_SQL),
     (trip.zone_pickup_counts, trip.ZONE_PICKUP_COUNTS_SQL),
     (trip.od_zone_counts, trip.OD_ZONE_COUNTS_SQL),
     (trip.zone_dropoff_counts, trip.ZONE_DROPOFF_COUNTS_SQL),
