@@ -46,3 +46,35 @@ def test_no_python_in_plans(spark, sf001):
 def test_lookup_join_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan(trip.zone_pickup_counts(spark, sf001))
     assert "BroadcastHashJoin" in plan(sp.district_assignment(spark, sf001))
+
+
+def _catalog():
+    import inspect
+
+    from geotrips.plans import layer_reports as layer
+    from geotrips.plans import message_reports as msg
+
+    helpers = {"served_points", "dashboard_rows", "filtered_rows", "trip_records", "bronze", "silver", "records",
+               "record_stream", "sample_trip_file", "publish_trip_messages", "read_trip_csv"}
+    for module in (dash, sp, trip, layer, msg):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_") and name not in helpers:
+                yield name, fn
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for name, fn in _catalog():
+        p = plan(fn(spark, folder))
+        assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, name
+
+
+def test_per_vehicle_aggregates_combine_before_the_shuffle(spark, sf001):
+    from geotrips.operators import layers
+    from geotrips.plans import layer_reports as layer
+
+    gold = layers.vehicle_stats(layer.silver(spark, sf001))
+    for df in (gold, dash.top_vehicles(spark, sf001), dash.latest_vehicle_positions(spark, sf001)):
+        tree = df._jdf.queryExecution().executedPlan().toString()
+        below_shuffle = tree[tree.index("Exchange hashpartitioning(vehicle_id"):]
+        assert "partial_" in below_shuffle, tree
