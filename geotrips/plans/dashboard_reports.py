@@ -206,6 +206,16 @@ def dashboard_points_load(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.newest_first(dashboard_rows(spark, folder))
 
 
+def load_from_serving(spark: SparkSession, target) -> DataFrame:
+    """The dashboard's base frame read from a serving table (for example over JDBC), newest first.
+
+    The null checks on the coordinates are pushed into the database query; the
+    NaN checks, the label and the ordering run in Spark.
+    """
+    use_utc(spark)
+    return dashboard.newest_first(dashboard.load_points(target.read(spark).drop("geom")))
+
+
 DASHBOARD_POINTS_LOAD_SQL = f"""WITH {DASHBOARD_ROWS_SQL}
 SELECT * FROM base ORDER BY event_time DESC NULLS FIRST, id ASC"""
 
