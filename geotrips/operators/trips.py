@@ -102,7 +102,7 @@ def trip_to_message(trips: DataFrame) -> DataFrame:
 
 
 def with_standin_positions(messages: DataFrame, seed: int = 7) -> DataFrame:
-    """Add stand-in latitude, longitude and speed drawn per row, as the trip replay does.
+    """Add stand-in latitude, longitude and speed drawn per row, for trips published as positions.
 
     Values are uniform in [21, 22), [105.8, 106.8) and [20, 60); the draws are
     seeded per partition so a recomputed task gives the same values.
