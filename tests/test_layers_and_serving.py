@@ -28,6 +28,7 @@ def bronze_rows(spark, rows):
 
 def test_silver_checks_and_reasons(spark):
     nan = float("nan")
+    # Made-up rows with deliberately broken ids, times and coordinates.
     df = bronze_rows(
         spark,
         [
@@ -60,6 +61,7 @@ def test_silver_checks_and_reasons(spark):
 
 
 def test_gold_average_skips_nulls_and_spreads_nan(spark):
+    # Made-up rows: null and NaN speeds.
     df = bronze_rows(
         spark,
         [("v", T0, 0.0, 0.0, 10.0), ("v", T0, 0.0, 0.0, 20.0), ("v", T0, 0.0, 0.0, None),
@@ -171,6 +173,7 @@ def test_histogram_edges(spark):
 def test_date_filter_is_inclusive_of_whole_days(spark):
     from geotrips.operators.filters import apply_filters
 
+    # Made-up rows on either side of midnight.
     rows = [(1, "a", dt.datetime(2026, 1, 2, 23, 59, 59), 1.0), (2, "a", dt.datetime(2026, 1, 3, 0, 0, 0), 1.0)]
     df = spark.createDataFrame(rows, "id long, vehicle_id string, event_time timestamp, speed double")
     kept = [r.id for r in apply_filters(df, start_date="2026-01-01", end_date="2026-01-02").collect()]
@@ -181,6 +184,7 @@ def test_date_filter_is_inclusive_of_whole_days(spark):
 def test_speed_filter_drops_missing_speed(spark):
     from geotrips.operators.filters import apply_filters
 
+    # Made-up rows: missing, NaN and present speeds.
     rows = [(1, "a", T0, None), (2, "a", T0, float("nan")), (3, "a", T0, 30.0)]
     df = spark.createDataFrame(rows, "id long, vehicle_id string, event_time timestamp, speed double")
     assert [r.id for r in apply_filters(df).collect()] == [3]
@@ -221,6 +225,7 @@ def test_heavy_hitters(spark):
 
 
 def test_latest_positions_tie_break(spark):
+    # Made-up rows: two positions at the same time, one older.
     rows = [(3, "v", T0, 1.0, 2.0, 5.0), (2, "v", T0, 3.0, 4.0, 6.0), (1, "v", T0 - dt.timedelta(hours=1), 0.0, 0.0, 0.0)]
     df = spark.createDataFrame(rows, "id long, vehicle_id string, event_time timestamp, latitude double, longitude double, speed double")
     r = dashboard.latest_positions(df).first()
