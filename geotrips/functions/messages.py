@@ -30,11 +30,16 @@ def decode_payload(value: str | Column = "value") -> Column:
 
 
 def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """Flatten decoded payloads into the ten typed message fields (event_time stays text)."""
+    """Flatten decoded payloads into the ten typed message fields (event_time stays text).
+
+    The parsed struct is flattened by a generator (``inline`` of a one-element
+    array): filters on the fields, such as silver's checks, cannot be pushed
+    below it, so each payload is parsed once instead of once per field a
+    predicate references. A payload that does not parse still gives one row
+    of nulls.
+    """
     keep = keep or []
-    return df.select(*keep, decode_payload(value).alias("_m")).select(
-        *keep, *[F.col("_m")[name].alias(name) for name in schemas.MESSAGE_FIELDS]
-    )
+    return df.select(*keep, F.inline(F.array(decode_payload(value))))
 
 
 def is_json_object(value: str | Column = "value") -> Column:

@@ -78,3 +78,13 @@ def test_per_vehicle_aggregates_combine_before_the_shuffle(spark, sf001):
         tree = df._jdf.queryExecution().executedPlan().toString()
         below_shuffle = tree[tree.index("Exchange hashpartitioning(vehicle_id"):]
         assert "partial_" in below_shuffle, tree
+
+
+def test_each_payload_is_parsed_once_under_silver_checks(spark, sf001):
+    from geotrips.operators import layers
+    from geotrips.sources.tables import read_named
+    from geotrips.streaming.ingest import to_bronze
+
+    df = layers.clean(to_bronze(read_named(spark, sf001, "gps_messages")))
+    tree = df._jdf.queryExecution().executedPlan().toString()
+    assert tree.count("from_json(") == 1, tree
