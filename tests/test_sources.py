@@ -64,3 +64,24 @@ def test_jdbc_round_trip_with_ranges(spark, odd):
         back = read_jdbc(spark, url, "points", num_partitions=parts, **opts)
         assert back.count() == pts.count()
         assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, pts.collect()), key=str)
+
+
+def test_compaction_writes_fewer_date_folders_with_same_rows(spark, odd, scratch):
+    import glob
+    import os
+
+    from geotrips.plans import jobs
+
+    src = f"{scratch}/bronze"
+    bronze = read_named(spark, odd, "bronze_events")
+    bronze.repartition(40).write.parquet(src)
+    out = jobs.compact_layer(spark, src, f"{scratch}/compacted", rows_per_file=1000)
+    assert sorted(map(norm, out.collect()), key=str) == sorted(map(norm, bronze.collect()), key=str)
+    folders = {os.path.basename(os.path.dirname(p)) for p in glob.glob(f"{scratch}/compacted/*/*.parquet")}
+    assert all(f.startswith("event_date=") for f in folders)
+    n_dates = bronze.select("event_date").distinct().count()
+    assert len(folders) == n_dates
+    files = glob.glob(f"{scratch}/compacted/*/*.parquet")
+    assert len(files) < 40 * n_dates
+    per_file = spark.read.parquet(f"{scratch}/compacted").groupBy(F.col("_metadata.file_path")).count()
+    assert per_file.agg(F.max("count")).first()[0] <= 1000
