@@ -35,9 +35,11 @@ def to_bronze(records: DataFrame, keep: list[str] | None = None, now=None) -> Da
     """
     keep = keep or []
     decoded = decode_messages(records, keep=keep)
-    bronze = with_ingestion_time(decoded.withColumn("event_time", parse_event_time("event_time")), now).withColumn(
-        "event_date", utc_date("event_time")
-    )
+    # The parsed time also goes through a one-row generator, so filters on it
+    # (silver's checks) sit above the parse instead of repeating it.
+    fields = [parse_event_time(c).alias(c) if c == "event_time" else F.col(c) for c in decoded.columns]
+    typed = decoded.select(F.inline(F.array(F.struct(*fields))))
+    bronze = with_ingestion_time(typed, now).withColumn("event_date", utc_date("event_time"))
     return bronze.select(*BRONZE_FIELDS, *keep)
 
 
