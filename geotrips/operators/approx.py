@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,13 +34,26 @@ def approx_speed_quantiles(df: DataFrame, probabilities=None, accuracy: int = 10
     )
 
 
-def heavy_hitters(df: DataFrame, share: float = 0.01, key: str = "vehicle_id") -> DataFrame:
-    """Keys holding at least ``share`` of the rows, with their counts.
+# Distinct items the frequent-items sketch tracks; its count error is below 3.5 / this of the rows.
+MAX_ITEMS_TRACKED = 10_000
+
 
-    Counts come from a grouped count with map-side partial aggregation, so the
-    shuffle carries one row per key and task however hot a key is; the total
-    is one more aggregate. Counts are exact, well within any sketch's error.
+def heavy_hitters(
+    df: DataFrame, share: float = 0.01, key: str = "vehicle_id", max_items_tracked: int = MAX_ITEMS_TRACKED
+) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, with estimated counts, in one pass.
+
+    A mergeable frequent-items sketch (``approx_top_k``) is built per task and
+    merged, beside the row count. It keeps enough candidates for every key
+    that can reach 0.9 of the share, and the cut is lowered by the sketch's
+    error bound so that no key at or above the share is lost; estimates are
+    within that bound of the true counts.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_count"))
-    total = df.count()
-    return counts.filter(F.col("est_count") >= F.lit(share * total))
+    k = math.ceil(1 / (0.9 * share)) + 1
+    err = 3.5 / max_items_tracked
+    sketch = F.expr(f"approx_top_k(`{key}`, {k}, {max_items_tracked})")
+    summary = df.agg(sketch.alias("top"), F.count(F.lit(1)).alias("n"))
+    items = summary.select("n", F.inline("top"))
+    return items.filter(F.col("count") >= F.lit(share - err) * F.col("n")).select(
+        F.col("item").alias(key), F.col("count").cast("long").alias("est_count")
+    )

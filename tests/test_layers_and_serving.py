@@ -249,3 +249,29 @@ def test_incremental_gold_equals_full_rebuild(spark, odd, scratch):
 
     assert as_map(inc) == as_map(full)
     assert as_map(again) == as_map(full)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_heavy_hitters_bounds_on_messages(spark, data_root, folder_name):
+    from geotrips.streaming.ingest import to_bronze
+
+    silver = layers.clean(to_bronze(read_named(spark, f"{data_root}/{folder_name}", "gps_messages")))
+    exact = {r.vehicle_id: r["count"] for r in silver.groupBy("vehicle_id").count().collect()}
+    n = sum(exact.values())
+    got = {r.vehicle_id: r.est_count for r in approx.heavy_hitters(silver.repartition(7), 0.01).collect()}
+    for v, c in exact.items():
+        if c >= 0.01 * n:
+            assert v in got
+        if c < 0.009 * n:
+            assert v not in got
+    for v, est in got.items():
+        assert abs(est - exact[v]) <= 0.001 * n
+
+
+def test_heavy_hitters_with_a_third_of_rows_on_one_key(spark):
+    # Made-up rows: one id holds a third of 30,000 rows, the rest are spread thin.
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("v"), (F.col("id") % 5000).cast("string"))).alias("vehicle_id")
+    ).repartition(16)
+    got = {r.vehicle_id: r.est_count for r in approx.heavy_hitters(df, 0.01).collect()}
+    assert got == {"hot": 10000}
