@@ -55,7 +55,7 @@ def _catalog():
     from geotrips.plans import message_reports as msg
 
     helpers = {"served_points", "dashboard_rows", "filtered_rows", "trip_records", "bronze", "silver", "records",
-               "record_stream", "sample_trip_file", "publish_trip_messages", "read_trip_csv"}
+               "record_stream", "sample_trip_file", "publish_trip_messages", "read_trip_csv", "load_from_serving"}
     for module in (dash, sp, trip, layer, msg):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in helpers:
