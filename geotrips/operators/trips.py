@@ -129,3 +129,13 @@ def head_in_stored_order(df: DataFrame, n: int) -> DataFrame:
         .limit(n)
         .drop("_file", "_row")
     )
+
+
+def head(df: DataFrame, n: int = 50_000, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows: by ``order_by`` when given, else in stored order of a Parquet scan.
+
+    Either way a distributed top-k: each task keeps at most ``n`` rows.
+    """
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return head_in_stored_order(df, n)

@@ -85,3 +85,14 @@ def test_compaction_writes_fewer_date_folders_with_same_rows(spark, odd, scratch
     assert len(files) < 40 * n_dates
     per_file = spark.read.parquet(f"{scratch}/compacted").groupBy(F.col("_metadata.file_path")).count()
     assert per_file.agg(F.max("count")).first()[0] <= 1000
+
+
+def test_head_by_key_and_in_stored_order(spark, odd):
+    from geotrips.operators.trips import head
+
+    trips = read_named(spark, odd, "trip_records")
+    by_time = head(trips, 5, ["pickup_datetime", "hvfhs_license_num"]).collect()
+    times = [r.pickup_datetime for r in by_time]
+    assert times == sorted(times, key=lambda t: (t is not None, t or 0))
+    stored = head(trips, 5).collect()
+    assert len(stored) == 5 and stored[0].asDict() == trips.first().asDict()
