@@ -101,6 +101,16 @@ def export_to_serving(spark: SparkSession, silver: DataFrame, target: ServingTab
     return rows
 
 
+def export_gold(gold: DataFrame, url: str, table: str = "vehicle_stats", write_partitions: int = 4, **options: str) -> None:
+    """Replace a database table with gold's per-vehicle stats, keeping the table's definition.
+
+    Gold has one row per vehicle, so a few connections suffice.
+    """
+    from geotrips.sources.jdbc import write_jdbc
+
+    write_jdbc(gold, url, table, mode="overwrite", num_partitions=write_partitions, **options)
+
+
 def reload_serving(spark: SparkSession, silver: DataFrame, target: ServingTable) -> DataFrame:
     """Replace the serving table's content with the silver rows; repeating it changes nothing but ids."""
     rows = serving.to_serving_rows(silver, start_id=1)
