@@ -58,10 +58,13 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--rejects")
     p.add_argument("--format", default="parquet")
 
-    p = sub.add_parser("gold", help="rebuild gold from silver")
+    p = sub.add_parser("gold", help="rebuild gold from silver, optionally publishing it to a database")
     p.add_argument("--silver", required=True)
     p.add_argument("--gold", required=True)
     p.add_argument("--format", default="parquet")
+    p.add_argument("--jdbc-url", help="also replace this database's per-vehicle stats table")
+    p.add_argument("--table", default="vehicle_stats")
+    p.add_argument("--option", action="append", default=[])
 
     p = sub.add_parser("export", help="append silver to the serving table")
     p.add_argument("--silver", required=True)
@@ -102,7 +105,9 @@ def main(argv: list[str] | None = None) -> None:
         if args.rejects:
             jobs.write_rejects(spark, args.bronze, args.rejects, args.format)
     elif args.command == "gold":
-        jobs.refresh_gold(spark, args.silver, args.gold, args.format)
+        gold = jobs.refresh_gold(spark, args.silver, args.gold, args.format)
+        if args.jdbc_url:
+            jobs.export_gold(gold, args.jdbc_url, args.table, **_options(args.option))
     elif args.command == "export":
         target = ServingTable(url=args.jdbc_url, table=args.table, path=args.serving_path, options=_options(args.option))
         silver = read_table(spark, args.silver, args.format)
