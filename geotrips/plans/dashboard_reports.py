@@ -255,6 +255,11 @@ def approx_vehicle_count(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_distinct_vehicles(served_points(spark, folder))
 
 
+def vehicle_speed_outliers(spark: SparkSession, folder: str, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
+    """Served points whose speed lies outside their vehicle's 1st-99th percentile band."""
+    return approx.speed_outliers(served_points(spark, folder), lower, upper)
+
+
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate speed percentiles over all served points."""
     return approx.approx_speed_quantiles(served_points(spark, folder))

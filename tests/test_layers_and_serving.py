@@ -275,3 +275,35 @@ def test_heavy_hitters_with_a_third_of_rows_on_one_key(spark):
     ).repartition(16)
     got = {r.vehicle_id: r.est_count for r in approx.heavy_hitters(df, 0.01).collect()}
     assert got == {"hot": 10000}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_speed_outliers_against_python(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    got = dash.vehicle_speed_outliers(spark, folder).collect()
+    speeds = {}
+    for r in read_named(spark, folder, "gps_points").collect():
+        if r.vehicle_id is not None and r.speed is not None and not math.isnan(r.speed):
+            speeds.setdefault(r.vehicle_id, []).append((r.id, r.speed))
+    bands = {r.vehicle_id: (r.band_lo, r.band_hi, r.vehicle_rows) for r in got}
+    for v, (lo, hi, n) in bands.items():
+        values = sorted(s for _, s in speeds[v])
+        assert n == len(values) and lo in values and hi in values
+        for edge, p in ((lo, 0.01), (hi, 0.99)):
+            first = values.index(edge) + 1
+            last = n - values[::-1].index(edge)
+            assert first - 1 <= p * n <= last + 1
+    got_ids = {r.id for r in got}
+    for v, (lo, hi, _) in bands.items():
+        assert {i for i, s in speeds[v] if s < lo or s > hi} == {r.id for r in got if r.vehicle_id == v}
+    assert all(r.speed < r.band_lo or r.speed > r.band_hi for r in got) and len(got_ids) == len(got)
+
+
+def test_speed_outliers_band_on_a_hot_vehicle(spark):
+    # Made-up rows: one vehicle with speeds 1..1000 spread over many partitions.
+    df = spark.range(1, 1001).select(
+        F.col("id"), F.lit("hot").alias("vehicle_id"), F.lit(None).cast("timestamp").alias("event_time"),
+        F.col("id").cast("double").alias("speed"),
+    ).repartition(16)
+    got = approx.speed_outliers(df).collect()
+    assert sorted(r.speed for r in got) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 991.0, 992.0, 993.0, 994.0, 995.0, 996.0, 997.0, 998.0, 999.0, 1000.0]
