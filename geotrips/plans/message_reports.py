@@ -103,21 +103,32 @@ def stream_gold_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Gold maintained by a stream, read after all records are processed."""
     root = workspace(spark, "stream_gold_stats")
     _run(views.stream_gold(record_stream(spark, folder), f"{root}/gold", f"{root}/_checkpoints/gold"))
-    return views.read_current(spark, f"{root}/gold", ["vehicle_id"]).select("vehicle_id", "avg_speed", "trip_count")
+    current = views.read_current(spark, f"{root}/gold", ["vehicle_id"])
+    if current is None:
+        return spark.createDataFrame([], "vehicle_id string, avg_speed double, trip_count bigint")
+    return current.select("vehicle_id", "avg_speed", "trip_count")
 
 
 def stream_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid messages and distinct vehicles per event hour, maintained by a stream."""
     root = workspace(spark, "stream_hourly_counts")
     _run(views.stream_hourly_vehicles(record_stream(spark, folder), f"{root}/hv", f"{root}/_checkpoints/hv"))
-    return views.hourly_counts(views.read_current(spark, f"{root}/hv", ["window_start", "vehicle_id"]))
+    current = views.read_current(spark, f"{root}/hv", ["window_start", "vehicle_id"])
+    if current is None:
+        return spark.createDataFrame([], "window_start timestamp, record_count bigint, vehicle_count bigint")
+    return views.hourly_counts(current)
 
 
 def stream_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Each vehicle's latest position, maintained by a stream."""
     root = workspace(spark, "stream_latest_positions")
     _run(views.stream_latest_positions(record_stream(spark, folder), f"{root}/latest", f"{root}/_checkpoints/latest"))
-    return views.read_current(spark, f"{root}/latest", ["vehicle_id"])
+    current = views.read_current(spark, f"{root}/latest", ["vehicle_id"])
+    if current is None:
+        return spark.createDataFrame(
+            [], "vehicle_id string, event_time timestamp, latitude double, longitude double, speed double"
+        )
+    return current
 
 
 def ingest_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
