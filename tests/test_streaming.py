@@ -149,3 +149,14 @@ def test_change_log_snapshots_give_the_same_view(spark, odd, scratch):
     assert gold_map(views.read_current(spark, root, ["vehicle_id"])) == plain
     silver = layers.clean(ingest.to_bronze(read_named(spark, odd, "gps_messages")))
     assert plain == gold_map(layers.vehicle_stats(silver))
+
+
+def test_fixed_ingestion_time_makes_bronze_reproducible(spark, odd):
+    import datetime as dt
+
+    now = dt.datetime(2026, 2, 1, 12, 0, 0)
+    records = read_named(spark, odd, "gps_messages")
+    first = ingest.to_bronze(records, now=now)
+    assert [r[0] for r in first.select("ingestion_time").distinct().collect()] == [now]
+    second = ingest.to_bronze(records, now=now)
+    assert first.exceptAll(second).count() == 0 and first.count() == records.count()
