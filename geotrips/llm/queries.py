@@ -3,11 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from geotrips.llm import pii
-from geotrips.llm.common import read
+from geotrips.llm import decontamination, mixing, pii, quality, simhash
+from geotrips.llm.common import hash_fold, read
+
+#: Folds of the labelled rows; the one with this number is never learned from.
+LABEL_FOLDS, HELD_OUT_FOLD = 4, 2
+QUALITY_THRESHOLD = 0.7
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, span digest, spans and scores."""
     return pii.personal_data_report(read(spark, folder, "documents"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, with the labelled rows of one fold held out of the training."""
+    documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = quality.train(documents, labels.where(hash_fold(F.col("doc_id"), LABEL_FOLDS) != HELD_OUT_FOLD))
+    return quality.score(documents, model).select(
+        "doc_id",
+        (hash_fold(F.col("doc_id"), LABEL_FOLDS) == HELD_OUT_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash and near-duplicate group of every document."""
+    return simhash.near_duplicates(read(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the training mix takes each document, so that sources meet their target weights."""
+    return mixing.mix_sources(read(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the item, the similarity and the place."""
+    return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
