@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled rows the model is fitted on at most, and the longest text among them.
-MAX_TRAINING_ROWS = 6000
+MAX_TRAINING_ROWS = 4000
 MAX_TRAINING_CHARS = 200_000
 MAX_TERMS = 20_000
 DIMENSIONS = 64

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrips.llm import decontamination, mixing, pii, quality, simhash
+from geotrips.llm import decontamination, mixing, pii, quality, simhash, token_counts, toxicity
 from geotrips.llm.common import hash_fold, read
 
 #: Folds of the labelled rows; the one with this number is never learned from.
 LABEL_FOLDS, HELD_OUT_FOLD = 4, 2
-QUALITY_THRESHOLD = 0.7
+QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.3
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +45,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item, the similarity and the place."""
     return decontamination.find_leaks(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, with the labelled rows of one fold held out of the training."""
+    documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = toxicity.train(documents, labels.where(hash_fold(F.col("doc_id"), LABEL_FOLDS) != HELD_OUT_FOLD))
+    return toxicity.score(documents, model).select(
+        "doc_id",
+        (hash_fold(F.col("doc_id"), LABEL_FOLDS) == HELD_OUT_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document; ``tokenizer_dir`` defaults to the TOKENIZER_DIR variable."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(read(spark, folder, "documents"), path)
