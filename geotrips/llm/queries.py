@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrips.llm import decontamination, mixing, pii, quality, simhash, token_counts, toxicity
+from geotrips.llm import decontamination, language_model, mixing, permutation_index, pii, quality, simhash, token_counts, toxicity, warc
 from geotrips.llm.common import hash_fold, read
 
-#: Folds of the labelled rows; the one with this number is never learned from.
-LABEL_FOLDS, HELD_OUT_FOLD = 4, 2
+#: Folds of the labelled rows and of the texts a language model sees; the one with this number is never learned from.
+LABEL_FOLDS, TEXT_FOLDS, HELD_OUT_FOLD = 4, 7, 2
 QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.3
 
 
@@ -63,3 +63,21 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """Bytes and tokens of every document; ``tokenizer_dir`` defaults to the TOKENIZER_DIR variable."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts.count_tokens(read(spark, folder, "documents"), path)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-count and byte-model scores of every document; one fold in seven is not learned from."""
+    held_out = hash_fold(F.col("doc_id"), TEXT_FOLDS) == HELD_OUT_FOLD
+    scores = language_model.score_texts(read(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    return permutation_index.nearest_vectors(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back: payload size, digest and kind of record."""
+    records = warc.read_records(warc.archive_pages(read(spark, folder, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
