@@ -32,8 +32,8 @@ _LEAVES = SYMBOLS**4
 #: Words whose counts are sent to every task; the rest are joined.
 TABLE_WORDS, TABLE_WORD_BYTES = 50_000, 256
 #: Distinct words that a task counts before it passes them on.
-_COUNTED_WORDS = 300_000
-_BYTES_AT_ONCE = 1 << 21
+_COUNTED_WORDS = 150_000
+_BYTES_AT_ONCE = 1 << 20
 #: The end of a text, counted like a word; no word is empty.
 _END_WORD = b""
 
