@@ -23,9 +23,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Toxic rows that the model is fitted on at most (and twice as many others), and the most words in one.
+#: Toxic rows that the model is fitted on at most (and twice as many others), and the longest text among them.
 MAX_TRAINING_ROWS = 1000
-MAX_TRAINING_WORDS = 500
+MAX_TRAINING_CHARS = 3000
 WINDOW, STRIDE = 32, 16
 EMBEDDING, HIDDEN = 16, 12
 #: Windows of a toxic text that keep its label: those whose logit is this close to the worst.
@@ -265,16 +265,18 @@ class Scorer:
 
 
 def train(texts: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text", max_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
-    """Fit on a seeded sample of texts of at most ``MAX_TRAINING_WORDS`` words: up to ``max_rows`` toxic ones and twice as many others."""
-    short = texts.select(key, F.col(text).alias("text")).where(F.regexp_count("text", F.lit(r"\S+")) <= MAX_TRAINING_WORDS)
-    known = short.join(labels.select(key, F.col(label).alias("label")), key)
+    """Fit on a seeded sample of texts of at most ``MAX_TRAINING_CHARS``: up to ``max_rows`` toxic ones and twice as many others.
+
+    The sample is drawn from keys and labels alone; only the texts drawn are gathered.
+    """
+    short = texts.where(F.length(text) <= MAX_TRAINING_CHARS).select(key)
+    known = labels.select(key, F.col(label).alias("label")).join(short, key)
     rate = known.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    sample = [
-        (r["text"], value)
-        for value in (0, 1)
-        for r in known.where(F.col("label") == value).orderBy(F.xxhash64(F.col(key), F.lit(3)), key, "text").limit(max_rows * (2 - value)).collect()
-    ]
-    return fit([t for t, _ in sample], [y for _, y in sample], rate if rate and rate < 1 else None)
+    order = F.xxhash64(F.col(key), F.lit(3))
+    drawn = [known.where(F.col("label") == value).orderBy(order, key).limit(max_rows * (2 - value)) for value in (0, 1)]
+    found = texts.select(key, F.col(text).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), key)
+    sample = sorted((r[key], r["text"] or "", r["label"]) for r in found.where(F.length("text") <= MAX_TRAINING_CHARS).collect())
+    return fit([t for _, t, _ in sample], [y for *_, y in sample], rate if rate and rate < 1 else None)
 
 
 def score(texts: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:

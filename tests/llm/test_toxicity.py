@@ -43,8 +43,8 @@ def test_held_out_rows_are_told_apart(spark, data_root):
 def test_the_worst_window_decides_and_odd_rows_score():
     # Made-up texts in which one word stands for an insult.
     plain = [f"these are plain words of text number {i} " * 3 for i in range(60)]
-    model = toxicity.fit(plain + [t + " grumblefoot " + t for t in plain], [0] * 60 + [1] * 60)
-    long = "these are plain words " * 2000
+    model = toxicity.fit([t + t for t in plain] + [t + " grumblefoot " + t for t in plain], [0] * 60 + [1] * 60)
+    long = " ".join(plain) * 10
     scores = toxicity.Scorer(model).scores([long, long + "grumblefoot " + long, None, "", "x" * 100_000])
     assert scores[1] > 0.5 > scores[0]
     assert ((scores >= 0) & (scores <= 1)).all()
