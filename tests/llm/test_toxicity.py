@@ -42,10 +42,16 @@ def test_held_out_rows_are_told_apart(spark, data_root):
 
 def test_the_worst_window_decides_and_odd_rows_score():
     # Made-up texts in which one word stands for an insult.
-    plain = [f"these are plain words of text number {i} " * 3 for i in range(60)]
-    model = toxicity.fit([t + t for t in plain] + [t + " grumblefoot " + t for t in plain], [0] * 60 + [1] * 60)
-    long = " ".join(plain) * 10
-    scores = toxicity.Scorer(model).scores([long, long + "grumblefoot " + long, None, "", "x" * 100_000])
+    rng = np.random.default_rng(6)
+
+    def text(n):
+        return " ".join(f"word{i}" for i in rng.integers(0, 60, n))
+
+    sizes = rng.integers(20, 300, 300)
+    plain, toxic = [text(n) for n in sizes], [f"{text(n // 2)} grumblefoot {text(n // 2)}" for n in sizes]
+    model = toxicity.fit(plain + toxic, [0] * 300 + [1] * 300)
+    long = text(8000)
+    scores = toxicity.Scorer(model).scores([long, f"{long} grumblefoot {long}", None, "", "x" * 100_000])
     assert scores[1] > 0.5 > scores[0]
     assert ((scores >= 0) & (scores <= 1)).all()
     assert np.allclose(toxicity.Scorer(toxicity.fit([], [])).scores([None, "a b"]), 0.5, atol=0.5)
