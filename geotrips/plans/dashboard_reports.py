@@ -137,7 +137,9 @@ FROM filtered GROUP BY 1"""
 
 
 def latest_records(spark: SparkSession, folder: str, n: int = 100, **filters) -> DataFrame:
-    """The data table: newest filtered rows."""
+    """The data table: newest filtered rows, 20 to 200 of them."""
+    if not 20 <= n <= 200:
+        raise ValueError(f"n must be from 20 to 200, not {n}")
     return dashboard.latest(filtered_rows(spark, folder, **filters), n)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrips.operators import layers, serving
-from geotrips.schemas import BROKER_RECORD
+from geotrips.schemas import BROKER_RECORD, BRONZE
 from geotrips.plans.serving_table import ServingTable
 from geotrips.sources.messages import read_message_stream
 from geotrips.sources.tables import overwrite_table, read_table
@@ -40,7 +40,7 @@ def refresh_silver(
     if partition_by:
         silver = silver.hint("rebalance", *partition_by)
     overwrite_table(silver, silver_path, format, partition_by)
-    return read_table(spark, silver_path, format)
+    return read_table(spark, silver_path, format, silver.schema)
 
 
 # Rows per file a compacted layer aims for.
@@ -57,25 +57,19 @@ def compact_layer(
 ) -> DataFrame:
     """Rewrite a layer of many small micro-batch files as fewer, larger files per event date.
 
-    Rows are dealt round-robin over the tasks, not by date or value, so a day
-    or a set of repeated rows holding most of the data is still written by
-    many tasks (Spark sorts before a round-robin exchange, so a retried task
-    gets the same rows). Each task writes
-    one file per date it holds, capped at ``rows_per_file`` rows, sorted by
-    vehicle and time so Parquet statistics let readers skip row groups. The
-    rows are unchanged. The target must be a different path from the source.
+    A rebalance on the date brings the rows of a small date to one task, and lets adaptive
+    execution split a date that holds much of the data over several. Files are capped at
+    ``rows_per_file`` rows and sorted by vehicle and time, so Parquet statistics let readers
+    skip row groups. The rows are unchanged. The target must be a different path from the source.
     """
     layer = read_table(spark, source_path, format)
-    total = layer.count()
-    tasks = max(1, -(-total // rows_per_file))
-    laid_out = layer.repartition(tasks).sortWithinPartitions(
-        *(partition_by or []), "vehicle_id", "event_time"
-    )
+    dealt = layer.hint("rebalance", *(partition_by or []))
+    laid_out = dealt.sortWithinPartitions(*(partition_by or []), "vehicle_id", "event_time")
     writer = laid_out.write.format(format).mode("overwrite").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target_path)
-    return read_table(spark, target_path, format)
+    return read_table(spark, target_path, format, layer.schema)
 
 
 def write_rejects(spark: SparkSession, bronze_path: str, rejects_path: str, format: str = "parquet") -> DataFrame:
@@ -86,7 +80,7 @@ def write_rejects(spark: SparkSession, bronze_path: str, rejects_path: str, form
 
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, format: str = "parquet") -> DataFrame:
     """Replace gold with per-vehicle stats of the current silver snapshot."""
-    overwrite_table(layers.vehicle_stats(read_table(spark, silver_path, format)), gold_path, format)
+    overwrite_table(layers.vehicle_stats(read_table(spark, silver_path, format, BRONZE)), gold_path, format)
     return read_table(spark, gold_path, format)
 
 

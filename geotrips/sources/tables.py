@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -10,9 +11,14 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """Current snapshot of a stored layer (Parquet by default, Delta when its jar is present)."""
-    return spark.read.format(format).load(path)
+def read_table(spark: SparkSession, path: str, format: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Current snapshot of a stored layer (Parquet by default, Delta when its jar is present).
+
+    A Parquet layer in partition folders needs its ``schema`` to be readable while it has no
+    rows, and to keep the type of a partition column that is null throughout.
+    """
+    reader = spark.read.format(format)
+    return (reader.schema(schema) if schema is not None and format == "parquet" else reader).load(path)
 
 
 def read_named(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -307,3 +307,27 @@ def test_speed_outliers_band_on_a_hot_vehicle(spark):
     ).repartition(16)
     got = approx.speed_outliers(df).collect()
     assert sorted(r.speed for r in got) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 991.0, 992.0, 993.0, 994.0, 995.0, 996.0, 997.0, 998.0, 999.0, 1000.0]
+
+
+def test_chain_without_a_valid_row_gives_empty_layers(spark, odd, scratch):
+    bronze = read_named(spark, odd, "bronze_events")
+    bronze.filter("vehicle_id is null").write.parquet(f"{scratch}/bronze")
+    silver = jobs.refresh_silver(spark, f"{scratch}/bronze", f"{scratch}/silver")
+    assert silver.count() == 0
+    assert dict(silver.dtypes) == dict(bronze.dtypes)
+    assert jobs.refresh_gold(spark, f"{scratch}/silver", f"{scratch}/gold").count() == 0
+
+
+def test_a_failed_connection_is_not_a_missing_table(spark, scratch):
+    options = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    with pytest.raises(Exception, match="(?i)not found|database|driver"):
+        ServingTable(url=f"jdbc:derby:{scratch}/absent", table="points", options=options).exists(spark)
+    there = ServingTable(url=f"jdbc:derby:memory:{scratch.rsplit('/', 1)[1]};create=true", table="points", options=options)
+    assert there.exists(spark) is False
+
+
+def test_infinite_coordinates_lie_in_no_cell(spark):
+    from geotrips.operators.spatial import grid_counts
+
+    points = spark.createDataFrame([(21.5, float("inf"), 30.0), (21.5, 105.9, 30.0)], "latitude double, longitude double, speed double")
+    assert {(r.cell_lat, r.cell_lon, r.record_count) for r in grid_counts(points).collect()} == {(2150, None, 1), (2150, 10590, 1)}

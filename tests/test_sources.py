@@ -82,7 +82,7 @@ def test_compaction_writes_fewer_date_folders_with_same_rows(spark, odd, scratch
     n_dates = bronze.select("event_date").distinct().count()
     assert len(folders) == n_dates
     files = glob.glob(f"{scratch}/compacted/*/*.parquet")
-    assert len(files) < 40 * n_dates
+    assert len(files) <= min(40, n_dates + bronze.count() // 1000)
     per_file = spark.read.parquet(f"{scratch}/compacted").groupBy(F.col("_metadata.file_path")).count()
     assert per_file.agg(F.max("count")).first()[0] <= 1000
 
