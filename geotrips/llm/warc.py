@@ -21,7 +21,7 @@ from typing import BinaryIO
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrips.llm.common import stored
@@ -38,6 +38,14 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
+def _field(name: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
+
+
+def _record_name(key: Column) -> Column:
+    return F.concat(F.lit("<urn:page:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(">"))
+
+
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
     """One record for each page, in gzip archives of one stream each.
 
@@ -53,17 +61,15 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     holders = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("key").alias("holder"), F.count("*").alias("n")).where("n > 1 and holder is not null")
     revisit = F.col("holder").isNotNull() & ~F.col("key").eqNullSafe(F.col("holder"))
     kept = F.when(revisit, "").otherwise(F.col("body"))
-    line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
-    name = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
-        line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", name(F.col("key"))),
-        line("WARC-Target-URI", F.col("url")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        line("WARC-Payload-Length", F.col("size").cast("string")),
-        F.when(revisit, line("WARC-Refers-To", name(F.col("holder")))).otherwise(""),
-        line("Content-Length", F.octet_length(kept).cast("string")),
+        _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        _field("WARC-Record-ID", _record_name(F.col("key"))),
+        _field("WARC-Target-URI", F.col("url")),
+        _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
+        _field("WARC-Payload-Length", F.col("size").cast("string")),
+        F.when(revisit, _field("WARC-Refers-To", _record_name(F.col("holder")))).otherwise(""),
+        _field("Content-Length", F.octet_length(kept).cast("string")),
         F.lit("\r\n"),
         kept,
     )
