@@ -324,6 +324,10 @@ def test_a_failed_connection_is_not_a_missing_table(spark, scratch):
         ServingTable(url=f"jdbc:derby:{scratch}/absent", table="points", options=options).exists(spark)
     there = ServingTable(url=f"jdbc:derby:memory:{scratch.rsplit('/', 1)[1]};create=true", table="points", options=options)
     assert there.exists(spark) is False
+    assert there.max_id(spark) is None
+    rows = "id long, vehicle_id string, event_time timestamp, latitude double, longitude double, speed double, district_name string"
+    there.append(spark.createDataFrame([(i, "HV1001", T0, 21.0, 106.0, 30.0, None) for i in (3, 9, 4)], rows))
+    assert there.exists(spark) and there.max_id(spark) == 9
 
 
 def test_infinite_coordinates_lie_in_no_cell(spark):
