@@ -1,7 +1,6 @@
 """Points, geodesic distance on the WGS 84 ellipsoid and planar ring containment.
 
-All of it is built from Spark SQL expressions, so it runs inside the JVM next
-to the scan; the iterative parts use Spark's ``aggregate`` higher-order function.
+All of it is built from Spark SQL expressions, so it runs inside the JVM next to the scan.
 """
 
 from __future__ import annotations
@@ -18,14 +17,11 @@ WGS84_SRID = 4326
 # Shortest length of one degree of latitude (m), at the equator.
 MIN_METRES_PER_DEGREE = 110574.0
 
-# First eccentricity squared of WGS 84, and the mean Earth radius (m).
+# First eccentricity squared of WGS 84.
 WGS84_E2 = 0.00669437999014
-MEAN_RADIUS = 6371008.8
-# Below this many metres the closed form is within a few millimetres of Vincenty.
-CLOSED_FORM_LIMIT_M = 150_000.0
-
-_B = (1 - WGS84_F) * WGS84_A
-_ITERATIONS = 20
+# Sine squared of half the arc from which two points count as nearly antipodal (about 172 degrees apart).
+_NEARLY_ANTIPODAL = 0.995
+_TINY = 1e-300
 
 
 def _col(c: str | Column) -> Column:
@@ -45,185 +41,96 @@ def make_point(lon: str | Column = "longitude", lat: str | Column = "latitude",
     return F.when(has_coordinates(lat, lon), point)
 
 
-def _safe_div(a: Column, b: Column) -> Column:
-    return a / F.nullif(b, F.lit(0.0))
-
-
-def _ecef(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    phi, lam = F.radians(lat), F.radians(lon)
+def earth_centred(lat: str | Column, lon: str | Column) -> tuple[Column, Column, Column]:
+    """Cartesian metres from the Earth's centre. The straight line between two points is never longer than the geodesic."""
+    phi, lam = F.radians(_col(lat)), F.radians(_col(lon))
     n = F.lit(WGS84_A) / F.sqrt(1 - WGS84_E2 * F.sin(phi) * F.sin(phi))
     return n * F.cos(phi) * F.cos(lam), n * F.cos(phi) * F.sin(lam), n * (1 - WGS84_E2) * F.sin(phi)
 
 
-def chord_arc_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Closed form: the straight chord between the two points on the ellipsoid, bent onto the mean sphere.
+def _sin2(x: Column) -> Column:
+    return F.sin(x) * F.sin(x)
 
-    Plain arithmetic, so it compiles into whole-stage code. Within 1 mm of
-    Vincenty up to tens of kilometres and about 1 cm at 100 km.
-    """
-    x1, y1, z1 = _ecef(lat1, lon1)
-    x2, y2, z2 = _ecef(lat2, lon2)
-    chord = F.sqrt((x1 - x2) * (x1 - x2) + (y1 - y2) * (y1 - y2) + (z1 - z2) * (z1 - z2))
-    return 2 * MEAN_RADIUS * F.asin(F.least(F.lit(1.0), chord / (2 * MEAN_RADIUS)))
 
+def _half_angles(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> tuple[Column, Column, Column]:
+    """Squared sines of the mean and of half the difference of the reduced latitudes, and of half the arc."""
+    beta1, beta2 = (F.atan((1 - WGS84_F) * F.tan(F.radians(lat))) for lat in (lat1, lat2))
+    mean, half = _sin2((beta1 + beta2) / 2), _sin2((beta2 - beta1) / 2)
+    return mean, half, half + F.cos(beta1) * F.cos(beta2) * _sin2(F.radians(lon2 - lon1) / 2)
 
-def geodesic_distance(
-    lat1: str | Column, lon1: str | Column, lat2: str | Column | float, lon2: str | Column | float
-) -> Column:
-    """Metres between two points on the WGS 84 ellipsoid; null when a coordinate is null or NaN.
 
-    Short distances use :func:`chord_arc_distance`; pairs farther apart than
-    :data:`CLOSED_FORM_LIMIT_M` use Vincenty's inverse formula, evaluated only
-    for those rows.
+def _closed_form(mean: Column, half: Column, s: Column) -> Column:
+    """Metres between two points from their half angles.
+
+    Thomas's second-order formula: the arc on the auxiliary sphere, corrected by the first two
+    powers of the flattening. It has no iterations and compiles. It is within 2 mm of Vincenty
+    up to 600 km and within one part in a million of the distance short of near antipodes.
+    """
+    arc, sin_arc, cos_arc = 2 * F.asin(F.sqrt(s)), 2 * F.sqrt(s * (1 - s)), 1 - 2 * s
+    u = 2 * mean * (1 - half) / F.greatest(1 - s, F.lit(_TINY))
+    v = 2 * half * (1 - mean) / F.greatest(s, F.lit(_TINY))
+    x, y, t = u + v, u - v, arc / F.greatest(sin_arc, F.lit(_TINY))
+    d, e = 4 * t * t, 2 * cos_arc
+    first = (t * x - y) / 4
+    second = (x * (d * e + (t - (d * e - e) / 2) * x) - y * (2 * d + e * y) + d * x * y) / 64
+    return WGS84_A * (arc - WGS84_F * sin_arc * (first - WGS84_F * second))
+
+
+def _antipodal_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Metres between nearly antipodal points, where no short formula holds.
+
+    The shortest way crosses the circle a quarter turn from the first point, so it is the least
+    sum of the two legs over that circle's points: first every ten degrees, then every half
+    degree around the best.
     """
-    lat1, lon1 = _col(lat1), _col(lon1)
-    lat2 = F.lit(float(lat2)) if isinstance(lat2, (int, float)) else _col(lat2)
-    lon2 = F.lit(float(lon2)) if isinstance(lon2, (int, float)) else _col(lon2)
-    short = chord_arc_distance(lat1, lon1, lat2, lon2)
-    valid = has_coordinates(lat1, lon1) & has_coordinates(lat2, lon2)
-    return F.when(valid, F.when(short <= CLOSED_FORM_LIMIT_M, short).otherwise(vincenty_distance(lat1, lon1, lat2, lon2)))
+
+    def leg(*ends: Column) -> Column:
+        angles = F.struct(*[c.alias(n) for c, n in zip(_half_angles(*ends), "mhs", strict=True)])
+        return _let(angles, lambda k: _closed_form(k["m"], k["h"], k["s"]))
+
+    def legs(degrees: Column) -> Column:
+        turn, phi = F.radians(degrees), F.radians(lat1)
+        lat = F.degrees(F.asin(F.cos(phi) * F.cos(turn)))
+        lon = lon1 + F.degrees(F.atan2(F.sin(turn), -F.sin(phi) * F.cos(turn)))
+        return _let(
+            F.struct(lat.alias("lat"), lon.alias("lon")),
+            lambda m: leg(lat1, lon1, m["lat"], m["lon"]) + leg(m["lat"], m["lon"], lat2, lon2),
+        )
+
+    def least(steps: Column, degrees) -> Column:
+        return F.array_min(F.transform(steps, lambda i: F.struct(legs(degrees(i)).alias("metres"), degrees(i).alias("degrees"))))
+
+    coarse = least(F.sequence(F.lit(0), F.lit(35)), lambda i: i * 10.0)
+    return _let(coarse["degrees"], lambda best: least(F.sequence(F.lit(-20), F.lit(20)), lambda i: best + i * 0.5)["metres"])
 
 
 def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (keeps iterated expressions linear in size)."""
+    """Evaluate ``value`` once and pass it to ``body``."""
     return F.transform(F.array(value), body)[0]
 
 
-def within_distance(
-    lat1: str | Column, lon1: str | Column, lat2: str | Column | float, lon2: str | Column | float, radius_m: float
+def geodesic_distance(
+    lat1: str | Column, lon1: str | Column, lat2: str | Column | float, lon2: str | Column | float
 ) -> Column:
-    """Distance on the WGS 84 ellipsoid at most ``radius_m``; false or null otherwise.
+    """Metres between two points on the WGS 84 ellipsoid; null when a coordinate is null or not finite.
 
-    Up to :data:`CLOSED_FORM_LIMIT_M` only the closed form is needed, which keeps
-    the predicate inside whole-stage generated code; larger radii use
-    :func:`geodesic_distance`.
+    The closed form stands outside any condition, so that generated code computes its shared
+    parts once.
     """
-    if radius_m > CLOSED_FORM_LIMIT_M:
-        return geodesic_distance(lat1, lon1, lat2, lon2) <= F.lit(float(radius_m))
     lat1, lon1 = _col(lat1), _col(lon1)
     lat2 = F.lit(float(lat2)) if isinstance(lat2, (int, float)) else _col(lat2)
     lon2 = F.lit(float(lon2)) if isinstance(lon2, (int, float)) else _col(lon2)
-    valid = has_coordinates(lat1, lon1) & has_coordinates(lat2, lon2)
-    return valid & (chord_arc_distance(lat1, lon1, lat2, lon2) <= F.lit(float(radius_m)))
-
+    mean, half, s = _half_angles(lat1, lon1, lat2, lon2)
+    far = ~F.isnan(s) & (s > _NEARLY_ANTIPODAL)
+    near_only = _closed_form(mean, half, s) + F.when(far, F.lit(None).cast("double")).otherwise(F.lit(0.0))
+    return F.nanvl(F.coalesce(near_only, F.when(far, _antipodal_distance(lat1, lon1, lat2, lon2))), F.lit(None).cast("double"))
 
-def vincenty_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Vincenty's inverse formula on WGS 84, iterated with Spark's ``aggregate``.
 
-    Every intermediate is bound once per iteration, so the expression grows
-    linearly with the formula. Converges for all but nearly antipodal pairs,
-    where the last iterate is used.
-    """
-    f = WGS84_F
-    big_l = F.radians(lon2 - lon1)
-    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    consts = F.struct(
-        big_l.alias("L"),
-        F.sin(u1).alias("su1"),
-        F.cos(u1).alias("cu1"),
-        F.sin(u2).alias("su2"),
-        F.cos(u2).alias("cu2"),
-    )
-
-    def terms(k: Column, lam: Column, body):
-        def with_sigma(sc: Column) -> Column:
-            sl, cl = sc["sl"], sc["cl"]
-            a = k["cu2"] * sl
-            b = k["cu1"] * k["su2"] - k["su1"] * k["cu2"] * cl
-            sin_sigma = F.sqrt(a * a + b * b)
-            cos_sigma = k["su1"] * k["su2"] + k["cu1"] * k["cu2"] * cl
-            return _let(
-                F.struct(sin_sigma.alias("ss"), cos_sigma.alias("cs"), sl.alias("sl")),
-                lambda t: _let(
-                    F.struct(
-                        t["ss"].alias("ss"),
-                        t["cs"].alias("cs"),
-                        F.atan2(t["ss"], t["cs"]).alias("sigma"),
-                        F.coalesce(_safe_div(k["cu1"] * k["cu2"] * t["sl"], t["ss"]), F.lit(0.0)).alias("sa"),
-                    ),
-                    lambda u: _let(
-                        F.struct(
-                            u["ss"].alias("ss"),
-                            u["cs"].alias("cs"),
-                            u["sigma"].alias("sigma"),
-                            u["sa"].alias("sa"),
-                            (1 - u["sa"] * u["sa"]).alias("c2a"),
-                        ),
-                        lambda v: body(
-                            _let(
-                                F.struct(
-                                    v["ss"].alias("ss"),
-                                    v["cs"].alias("cs"),
-                                    v["sigma"].alias("sigma"),
-                                    v["sa"].alias("sa"),
-                                    v["c2a"].alias("c2a"),
-                                    F.coalesce(
-                                        v["cs"] - _safe_div(2 * k["su1"] * k["su2"], v["c2a"]), F.lit(0.0)
-                                    ).alias("c2m"),
-                                ),
-                                lambda w: w,
-                            )
-                        ),
-                    ),
-                ),
-            )
-
-        return _let(F.struct(F.sin(lam).alias("sl"), F.cos(lam).alias("cl")), with_sigma)
-
-    def step(k: Column):
-        def update(lam: Column, _i: Column) -> Column:
-            def next_lam(t: Column) -> Column:
-                return _let(
-                    f / 16 * t["c2a"] * (4 + f * (4 - 3 * t["c2a"])),
-                    lambda c: k["L"]
-                    + (1 - c)
-                    * f
-                    * t["sa"]
-                    * (t["sigma"] + c * t["ss"] * (t["c2m"] + c * t["cs"] * (-1 + 2 * t["c2m"] * t["c2m"]))),
-                )
-
-            return terms(k, lam, next_lam)
-
-        return update
-
-    def finish(k: Column):
-        def result(lam: Column) -> Column:
-            def length(t: Column) -> Column:
-                u_sq = t["c2a"] * (WGS84_A * WGS84_A - _B * _B) / (_B * _B)
-                return _let(
-                    F.struct(
-                        (1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))).alias("A"),
-                        (u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))).alias("B"),
-                    ),
-                    lambda ab: F.when(t["ss"] == 0, F.lit(0.0)).otherwise(
-                        _B
-                        * ab["A"]
-                        * (
-                            t["sigma"]
-                            - ab["B"]
-                            * t["ss"]
-                            * (
-                                t["c2m"]
-                                + ab["B"]
-                                / 4
-                                * (
-                                    t["cs"] * (-1 + 2 * t["c2m"] * t["c2m"])
-                                    - ab["B"] / 6 * t["c2m"] * (-3 + 4 * t["ss"] * t["ss"]) * (-3 + 4 * t["c2m"] * t["c2m"])
-                                )
-                            )
-                        )
-                    ),
-                )
-
-            return terms(k, lam, length)
-
-        return result
-
-    return _let(
-        consts,
-        lambda k: F.aggregate(F.sequence(F.lit(1), F.lit(_ITERATIONS)), k["L"], step(k), finish(k)),
-    )
+def within_distance(
+    lat1: str | Column, lon1: str | Column, lat2: str | Column | float, lon2: str | Column | float, radius_m: float
+) -> Column:
+    """Distance on the WGS 84 ellipsoid at most ``radius_m``; false or null otherwise."""
+    return geodesic_distance(lat1, lon1, lat2, lon2) <= F.lit(float(radius_m))
 
 
 def bounding_box(lat: float, lon: float, radius_m: float) -> tuple[float, float, float | None, float | None]:

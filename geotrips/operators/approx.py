@@ -65,11 +65,9 @@ def speed_outliers(points: DataFrame, lower: float = 0.01, upper: float = 0.99,
     Each vehicle's band comes from a mergeable percentile sketch (partial
     sketches per task, merged per vehicle), so a vehicle holding a large share
     of the rows costs one sketch per task. The band table has one row per
-    vehicle and is joined back as a broadcast after a size check, otherwise
+    vehicle and is joined back: as a broadcast if it is small in bytes, otherwise
     by a shuffle join that adaptive execution splits for a hot vehicle.
     """
-    from geotrips.operators.joins import broadcast_if_small
-
     s = F.col("speed")
     valid = points.filter(F.col("vehicle_id").isNotNull() & s.isNotNull() & ~F.isnan(s))
     bands = valid.groupBy("vehicle_id").agg(
@@ -81,7 +79,7 @@ def speed_outliers(points: DataFrame, lower: float = 0.01, upper: float = 0.99,
         F.col("_band")[1].alias("band_hi"),
         "vehicle_rows",
     )
-    joined = valid.join(broadcast_if_small(bands), "vehicle_id")
+    joined = valid.join(bands, "vehicle_id")
     return joined.filter((s < F.col("band_lo")) | (s > F.col("band_hi"))).select(
         "id", "vehicle_id", "event_time", "speed", "band_lo", "band_hi", "vehicle_rows"
     )

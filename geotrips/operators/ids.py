@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrips.session import checkpoint_root
@@ -14,21 +14,22 @@ def assign_ids(df: DataFrame, start: int = 1, name: str = "id") -> DataFrame:
     """Number the rows ``start .. start + n - 1``, each id used once.
 
     The input is first cut from its lineage with a reliable checkpoint (in the
-    shared checkpoint folder), so its partitions are fixed. One small job counts
-    rows per partition; the running offsets (one number per partition) enter
-    the plan as a literal array, and each row adds its position within its
-    partition. No shuffle, no global window, and a recomputed task yields the
-    same ids.
+    shared checkpoint folder), so its partitions are fixed. Each row's place in
+    its partition is added to the number of rows in the partitions before it,
+    which come from a table of one short row per partition. The rows are not
+    shuffled, and a recomputed task yields the same ids.
     """
     checkpoint_root(df.sparkSession)
     fixed = df.checkpoint(eager=True)
-    pid = F.spark_partition_id()
-    counts = {r["pid"]: r["n"] for r in fixed.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_parts = fixed.rdd.getNumPartitions()
-    offsets, running = [], start
-    for p in range(n_parts):
-        offsets.append(running)
-        running += counts.get(p, 0)
-    base = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets or [start]]), pid + 1)
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _ROW_BITS)
-    return fixed.select((base + position).alias(name), *[F.col(f"`{c}`") for c in fixed.columns])
+    part = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _ROW_BITS)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (
+        fixed.groupBy(part.alias("_part"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) + start).alias("_base"))
+    )
+    placed = fixed.select("*", part.alias("_part"), place.alias("_place"))
+    return placed.join(F.broadcast(bases), "_part").select(
+        (F.col("_base") + F.col("_place")).alias(name), *[F.col(f"`{c}`") for c in fixed.columns]
+    )

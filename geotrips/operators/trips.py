@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from geotrips.functions.messages import WIRE_TIME_FORMAT
 from geotrips.functions.timeparts import wall_hour_start
-from geotrips.operators.joins import broadcast_if_small
 
 UNKNOWN_ZONE = -1
 
@@ -25,12 +24,12 @@ def zone_pickup_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and fare total per pickup zone, named from the zone lookup.
 
     Trips are aggregated first (map-side partial aggregation absorbs hot zones),
-    then the small aggregate is joined with the lookup, broadcast after a size check.
+    then the small aggregate is joined with the lookup.
     """
     per_zone = trips.groupBy(F.coalesce(F.col("PULocationID"), F.lit(UNKNOWN_ZONE)).alias("location_id")).agg(
         F.count(F.lit(1)).alias("trip_count"), _sum0("base_passenger_fare").alias("fare_sum")
     )
-    names = broadcast_if_small(zones.select("location_id", "borough", F.col("zone").alias("zone_name")))
+    names = zones.select("location_id", "borough", F.col("zone").alias("zone_name"))
     return per_zone.join(names, "location_id", "left").select(
         "location_id", "borough", "zone_name", "trip_count", "fare_sum"
     )
@@ -41,7 +40,7 @@ def zone_dropoff_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     per_zone = trips.groupBy(F.coalesce(F.col("DOLocationID"), F.lit(UNKNOWN_ZONE)).alias("location_id")).agg(
         F.count(F.lit(1)).alias("trip_count"), _sum0("base_passenger_fare").alias("fare_sum")
     )
-    names = broadcast_if_small(zones.select("location_id", "borough", F.col("zone").alias("zone_name")))
+    names = zones.select("location_id", "borough", F.col("zone").alias("zone_name"))
     return per_zone.join(names, "location_id", "left").select(
         "location_id", "borough", "zone_name", "trip_count", "fare_sum"
     )

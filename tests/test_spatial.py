@@ -5,6 +5,7 @@ import math
 import pytest
 
 from geotrips.functions import geo
+from geotrips.operators.spatial import centre_radius_counts, nearest
 from geotrips.plans import spatial_reports as sp
 from geotrips.sources.tables import read_named
 
@@ -56,6 +57,9 @@ def test_distance_cases(spark):
         (0, 179.999, 0, -179.999, 222.639),
         (89.999, 0, 89.999, 180, 223.388),
         (0, 0, 0, 1, 111319.491),
+        (0, 0, 0.5, 179.5, 19936288.579),
+        (0, 0, 0.5, 179.7, 19944127.421),
+        (-30, 0, 29.9, 179.8, 19989832.828),
         (0, 0, 1, 0, 110574.389),
         (10, 20, 40, 70, vincenty(10, 20, 40, 70)),
         (-33.9, 151.2, 51.5, -0.1, vincenty(-33.9, 151.2, 51.5, -0.1)),
@@ -119,6 +123,21 @@ def test_centre_radius_counts(spark, sf001, points):
         assert lo <= got[d.district_id] <= hi
 
 
+def test_nearest_to_a_far_centre(spark, points):
+    df = spark.createDataFrame([(p.id, p.vehicle_id, p.latitude, p.longitude) for p in points], "id long, vehicle_id string, latitude double, longitude double")
+    got = nearest(df, 51.0, 40.0, 50).collect()
+    ranked = sorted((vincenty(p.latitude, p.longitude, 51.0, 40.0), p.id) for p in points if has_xy(p))[:50]
+    for r, (metres, _) in zip(got, ranked, strict=True):
+        assert abs(vincenty(r.latitude, r.longitude, 51.0, 40.0) - metres) < TOL
+
+
+def test_centre_counts_across_the_antimeridian_and_at_a_pole(spark):
+    points = spark.createDataFrame([(0.0, -179.999), (0.0, 179.99), (89.999, 170.0), (89.999, -10.0), (89.9, 0.0)], "latitude double, longitude double")
+    centres = spark.createDataFrame([(1, "seam", 0.0, 179.999), (2, "pole", 89.9995, 10.0), (3, "none", 50.0, 50.0)], "district_id int, district_name string, c_lat double, c_lon double")
+    got = {r.district_id: r.point_count for r in centre_radius_counts(points, centres, 1010.0).collect()}
+    assert got == {1: 2, 2: 2, 3: 0}
+
+
 def contains(ring_lon, ring_lat, x, y, eps=1e-12):
     inside = False
     for i in range(len(ring_lon) - 1):
