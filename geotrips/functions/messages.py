@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from geotrips import schemas
 
 # Text layout of event times on the wire.
 WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-_CORRUPT = "_corrupt_record"
-_OBJECT_PROBE = "struct<_probe string, _corrupt_record string>"
+# Field that ends a wrapped payload; it holds a hash of the payload, so no payload can end the wrapping itself.
+_END = "_end"
+_KEY = r'(?<!\\)"({})"(\s*:\s*)'
+_NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+#: A short quoted text, which the parser might take for NaN or an infinity.
+_SHORT_TEXT = r'"(?:[^"\\\p{Cntrl}]|\\u[0-9a-fA-F]{4}){3,9}"'
 
 
 def payload_text(value: str | Column = "value") -> Column:
@@ -20,13 +27,37 @@ def payload_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _parsed(value: str | Column, fields: list[T.StructField], body: Callable[[Column], Column], prepare: Callable[[Column], Column]) -> Column:
+    """``body`` of the payload's struct if the payload is exactly one JSON object, else null.
+
+    The payload is parsed once, as the first element of an array whose second one ends it:
+    anything else in the payload, such as text after the object, breaks the array or adds to it.
+    """
+    text = payload_text(value)
+    end = F.hex(F.xxhash64(text))
+    wrapped = F.concat(F.lit("["), prepare(text), F.lit(f',{{"{_END}":"'), end, F.lit('"}]'))
+    schema = T.ArrayType(T.StructType([*fields, T.StructField(_END, T.StringType())]))
+    parts = F.from_json(wrapped, schema, {"allowSingleQuotes": "false"})
+    whole = F.transform(
+        F.array(parts), lambda p: F.when((F.size(p) == 2) & (F.get(p, 1)[_END] == end) & F.get(p, 0).isNotNull(), body(F.get(p, 0)))
+    )
+    return whole[0]
+
+
+def _typed_as_sent(text: Column) -> Column:
+    """Quote numbers in the text fields, which keeps them as written, and drop texts from the measures."""
+    text = F.regexp_replace(text, _KEY.format("vehicle_id|event_time") + _NUMBER, '"$1"$2"$3"')
+    return F.regexp_replace(text, _KEY.format("|".join(schemas.MEASURE_FIELDS)) + _SHORT_TEXT, '"$1"$2null')
+
+
 def decode_payload(value: str | Column = "value") -> Column:
     """Struct of the ten message fields; fields that do not parse are null.
 
-    Keys are case-sensitive and unknown keys are ignored. A payload that is not
-    one JSON object yields null fields; the row itself is always kept.
+    Keys are case-sensitive and unknown keys are ignored. A payload that is not exactly
+    one JSON object gives a null struct.
     """
-    return F.from_json(payload_text(value), schemas.MESSAGE)
+    fields = schemas.MESSAGE.fields
+    return _parsed(value, fields, lambda p: F.struct(*[p[f.name].alias(f.name) for f in fields]), _typed_as_sent)
 
 
 def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -43,30 +74,27 @@ def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None
 
 
 def is_json_object(value: str | Column = "value") -> Column:
-    """True when the payload is one JSON object, whatever fields it holds.
-
-    Every probed field is text, so a mistyped field cannot fail the parse; only a
-    payload that is empty, truncated, an array, a scalar or plain text does.
-    A null payload gives null.
-    """
-    probe = F.from_json(payload_text(value), _OBJECT_PROBE, {"columnNameOfCorruptRecord": _CORRUPT})
-    return probe.isNotNull() & probe[_CORRUPT].isNull()
+    """True when the payload is exactly one JSON object, whatever fields it holds; null or false otherwise."""
+    return _parsed(value, [], lambda p: F.lit(True), lambda text: text)
 
 
 def parse_event_time(text: str | Column) -> Column:
     """Event time text as a UTC instant, or null when it does not parse.
 
-    Accepts ``yyyy-MM-dd HH:mm:ss`` (UTC), ISO 8601 with an offset, and a bare
-    date (UTC midnight). Never fails, whatever the ANSI setting.
+    Accepts ``yyyy-MM-dd HH:mm:ss`` (UTC), ISO 8601 with an offset (seconds and their fraction
+    may be missing), and a bare date (UTC midnight), with nothing around them. Never fails,
+    whatever the ANSI setting.
     """
     text = F.col(text) if isinstance(text, str) else text
-    t = F.trim(text)
-    return F.coalesce(
-        F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
-        F.try_to_timestamp(F.concat(t, F.lit("T00:00:00+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+    full = (
+        F.when(text.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), F.concat(text, F.lit("T00:00:00Z")))
+        .when(
+            text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"),
+            F.translate(F.regexp_replace(text, r"(T\d\d:\d\d)(?=[Z+-])", "$1:00"), ",", "."),
+        )
     )
+    return full.try_cast("timestamp")
 
 
 def format_event_time(ts: str | Column) -> Column:

@@ -88,4 +88,4 @@ def test_each_payload_is_parsed_once_under_silver_checks(spark, sf001):
     df = layers.clean(to_bronze(read_named(spark, sf001, "gps_messages")))
     tree = df._jdf.queryExecution().executedPlan().toString()
     assert tree.count("from_json(") == 1, tree
-    assert tree.count("gettimestamp(") == 4, tree
+    assert tree.count("as timestamp)") == 1, tree
