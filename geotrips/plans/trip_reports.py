@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geotrips.functions.messages import encode_payload
 from geotrips.operators import trips
-from geotrips.schemas import MESSAGE
+from geotrips.schemas import MESSAGE, TRIP_RECORD
 from geotrips.session import checkpoint_root, use_utc, workspace
 from geotrips.sources.csv import read_csv, write_csv
 from geotrips.sources.messages import write_messages
@@ -152,11 +152,15 @@ def publish_trip_messages(
 
 
 def trip_message_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every raw trip row as a message to a topic folder under the checkpoint folder."""
-    topic = workspace(spark, "trip_message_publish")
-    return publish_trip_messages(spark, trip_records(spark, folder), "parquet", f"{topic}/gps_raw")
+    """Write every raw trip row as CSV and publish the rows of that file to a topic folder.
+
+    Both folders lie under the checkpoint folder.
+    """
+    root = workspace(spark, "trip_message_publish")
+    write_csv(trip_records(spark, folder), f"{root}/trips_csv")
+    return publish_trip_messages(spark, read_trip_csv(spark, f"{root}/trips_csv"), "parquet", f"{root}/gps_raw")
 
 
 def read_trip_csv(spark: SparkSession, csv_path: str, schema=None) -> DataFrame:
     """Typed rows of a CSV trip sample; the raw file's schema applies when none is given."""
-    return read_csv(spark, csv_path, schema)
+    return read_csv(spark, csv_path, schema or TRIP_RECORD)

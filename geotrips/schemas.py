@@ -73,3 +73,14 @@ POINT = T.StructType(
 SERVING_COLUMNS = ["vehicle_id", "event_time", "latitude", "longitude", "speed"]
 # The serving table as the dashboard reads it (the point column is derived).
 SERVING_READ_COLUMNS = ["id", *SERVING_COLUMNS, "district_name"]
+
+# Columns of the raw monthly trip file, as it names them.
+TRIP_RECORD = (
+    "hvfhs_license_num string, dispatching_base_num string, originating_base_num string, "
+    "request_datetime timestamp_ntz, on_scene_datetime timestamp_ntz, pickup_datetime timestamp_ntz, "
+    "dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, trip_miles double, "
+    "trip_time bigint, base_passenger_fare double, tolls double, bcf double, sales_tax double, "
+    "congestion_surcharge double, airport_fee double, tips double, driver_pay double, "
+    "shared_request_flag string, shared_match_flag string, access_a_ride_flag string, "
+    "wav_request_flag string, wav_match_flag string, cbd_congestion_fee double"
+)

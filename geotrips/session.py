@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "geotrips", **conf: str) -> SparkSession:
-    """A session with the settings the library expects (UTC, AQE, no web UI)."""
+    """A session with the settings the library expects (UTC, AQE, no web UI, checkpoints removed once unused)."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -18,6 +18,7 @@ def build_session(master: str = "local[*]", app_name: str = "geotrips", **conf:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)

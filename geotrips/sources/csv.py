@@ -18,6 +18,7 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": CSV_TIME_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
 }
 
 
@@ -43,7 +44,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a headed CSV folder; an empty field is missing, a quoted empty field is ''.
 
-    Without a schema the column types are inferred, which costs a pass over the
+    Fields may hold line breaks, so each file is read by one task; ``write_csv`` makes one
+    file per task. Without a schema the column types are inferred, which costs a pass over the
     data; pass the schema for production reads.
     """
     # An unquoted empty field is missing; a quoted one ("") is the empty string.

@@ -119,10 +119,10 @@ def ingest_with_quarantine(
 def batch_metrics(spark, checkpoint: str, bronze: DataFrame) -> DataFrame:
     """Per committed micro-batch of an ingest: rows, span of event times, planning-to-commit time.
 
-    Read from the query's checkpoint, so it survives restarts and covers every
-    batch: each offsets entry records the batch's planning timestamp, which is
-    the ``ingestion_time`` its bronze rows carry, and each commit file's
-    modification time marks its commit. Batches without rows show 0 rows.
+    Rows and times come from bronze itself, so every batch that wrote rows is there. The
+    query's checkpoint adds the batch ids, the exact commit times and the batches without rows,
+    as far back as Spark keeps its logs. For older batches the id is null and the commit time is
+    that of their last file.
     """
     planned = (
         spark.read.text(f"{checkpoint}/offsets")
@@ -145,15 +145,17 @@ def batch_metrics(spark, checkpoint: str, bronze: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("row_count"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
+        F.max("_metadata.file_modification_time").alias("written_at"),
     )
     batches = planned.join(committed, "batch_id").select(
-        "batch_id", F.timestamp_millis("planned_ms").alias("planned_at"), "committed_at"
+        "batch_id", F.timestamp_millis("planned_ms").alias("ingestion_time"), "committed_at"
     )
-    return batches.join(per_batch, batches["planned_at"] == per_batch["ingestion_time"], "left").select(
+    both = batches.join(per_batch, "ingestion_time", "full").withColumn("committed_at", F.coalesce("committed_at", "written_at"))
+    return both.select(
         "batch_id",
-        "planned_at",
+        F.col("ingestion_time").alias("planned_at"),
         "committed_at",
-        ((F.unix_micros("committed_at") - F.unix_micros("planned_at")) / 1000).cast("long").alias("duration_ms"),
+        ((F.unix_micros("committed_at") - F.unix_micros("ingestion_time")) / 1000).cast("long").alias("duration_ms"),
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
         "first_event_time",
         "last_event_time",

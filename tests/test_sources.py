@@ -8,7 +8,7 @@ from geotrips.functions.messages import decode_messages
 from geotrips.plans import trip_reports as trip
 from geotrips.sources.csv import read_csv, write_csv
 from geotrips.sources.jdbc import read_jdbc, write_jdbc
-from geotrips.sources.messages import read_message_batch
+from geotrips.sources.messages import read_message_batch, write_messages
 from geotrips.sources.tables import read_named, table_path
 
 
@@ -55,6 +55,22 @@ def test_publish_then_read_messages(spark, odd, scratch):
     assert published.filter(F.col("vehicle_id") == "nan").count() == 0
 
 
+def test_repeated_publishes_get_fresh_offsets(spark, scratch):
+    rows = spark.range(10).selectExpr("encode(string(id), 'UTF-8') value")
+    for _ in range(2):
+        write_messages(rows, "parquet", f"{scratch}/topic")
+    topic = read_message_batch(spark, "parquet", f"{scratch}/topic")
+    assert topic.count() == topic.select("partition", "offset").distinct().count() == 20
+
+
+def test_trip_csv_has_the_trip_schema_and_keeps_line_breaks(spark, odd, scratch):
+    trips = read_named(spark, odd, "trip_records").limit(20).withColumn("originating_base_num", F.lit('one\ntwo, "three"'))
+    write_csv(trips, f"{scratch}/csv")
+    back = trip.read_trip_csv(spark, f"{scratch}/csv")
+    assert back.dtypes == trips.dtypes
+    assert sorted(map(norm, back.collect()), key=str) == sorted(map(norm, trips.collect()), key=str)
+
+
 def test_jdbc_round_trip_with_ranges(spark, odd):
     url = "jdbc:derby:memory:roundtrip;create=true"
     opts = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

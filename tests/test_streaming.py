@@ -56,6 +56,19 @@ def test_ingestion_time_is_one_value_per_micro_batch(spark, odd, scratch):
     assert all(m.first_event_time <= m.last_event_time for m in metrics)
 
 
+def test_batch_metrics_outlast_the_checkpoint_logs(spark, odd, scratch):
+    split_topic(spark, odd, f"{scratch}/topic", 6)
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "2")
+    try:
+        ingest.ingest(stream(spark, f"{scratch}/topic"), f"{scratch}/bronze", f"{scratch}/ck").awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.streaming.minBatchesToRetain")
+    rows = spark.read.parquet(f"{scratch}/bronze")
+    metrics = ingest.batch_metrics(spark, f"{scratch}/ck", rows).collect()
+    assert len(metrics) == 6 and sum(m.row_count for m in metrics) == rows.count()
+    assert any(m.batch_id is None for m in metrics) and all(m.duration_ms >= 0 for m in metrics)
+
+
 def gold_map(df):
     return {
         r.vehicle_id: (None if r.avg_speed is None else ("nan" if math.isnan(r.avg_speed) else round(r.avg_speed, 6)), r.trip_count)
