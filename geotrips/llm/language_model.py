@@ -1,122 +1,140 @@
 """Code length of texts under prediction by partial matching, next to a word-count baseline.
 
-The model is a trie of byte contexts up to three long, counted over all training texts. A
-byte is predicted from its longest known context. A byte never seen there costs an escape,
-as likely as there are different bytes in the context (method C), and is then looked for in
-the next shorter context with the bytes of the longer one ruled out. Texts are in lower case
-and close with an end symbol.
-
-The ``SYMBOLS - 2`` most frequent bytes have symbols of their own; the rest share one and
-are told apart evenly. So the trie has at most ``SYMBOLS ** 4`` leaves however large the
-corpus, and each worker lays it out as one table with the code length of every byte after
-every context.
+The model is a trie of byte contexts up to ``CONTEXT`` bytes long, counted over all training
+texts. A byte is predicted from its longest known context. A byte never seen there costs an
+escape, as likely as there are different bytes in the context (method C), and is then looked
+for in the next shorter context with the bytes of the longer one ruled out. Texts are in
+lower case and close with an end symbol.
+
+The trie grows with the corpus, so it is never held in one place. Texts are read in shards,
+and each shard names its distinct runs of a context and the byte after it. The runs of all
+shards are dealt by the last bytes of their context, which brings together all that decides
+their code lengths, except for the counts of the shortest contexts; these go to every task.
+Each shard then gets the code lengths of its own runs back.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrips.llm.common import byte_words, stored
 
-SYMBOLS = 64
-_END, _OTHER = 0, SYMBOLS - 1
-_LEAVES = SYMBOLS**4
+#: Bytes in the longest contexts; with the byte that follows they fit a 64-bit number.
+CONTEXT = 5
+#: Last bytes of a context that runs are dealt by; counts after shorter contexts go to every task.
+DEALT_BY = 3
+#: Stands for the end of a text and for what precedes it; no UTF-8 text holds this byte.
+_END = b"\xff"
 #: Words whose counts are sent to every task; the rest are joined.
 TABLE_WORDS, TABLE_WORD_BYTES = 50_000, 256
 #: Distinct words that a task counts before it passes them on.
 _COUNTED_WORDS = 150_000
-_BYTES_AT_ONCE = 1 << 20
+#: Text in a shard, about, and text whose runs share a part of the trie, on average.
+SHARD_BYTES, PART_BYTES = 8 << 20, 64 << 20
+LEAST_PARTS = 64
 #: The end of a text, counted like a word; no word is empty.
 _END_WORD = b""
 
 
-def _chunks(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
-    """(first row, lower-cased texts) of runs of rows with about ``_BYTES_AT_ONCE`` bytes."""
+def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+    """(first row, lower-cased texts) of runs of rows with about ``SHARD_BYTES`` bytes."""
     start, size, part = 0, 0, []
     for row, text in enumerate(texts):
-        # a zero byte would read as an end
-        part.append((text or "").encode("utf-8", "replace").lower().replace(b"\0", b"\1"))
+        part.append((text or "").encode("utf-8", "replace").lower())
         size += len(part[-1])
-        if size >= _BYTES_AT_ONCE:
+        if size >= SHARD_BYTES:
             yield start, part
             start, size, part = row + 1, 0, []
     if part:
         yield start, part
 
 
-def _paths(texts: list[bytes], symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Leaf of every byte and end after its three predecessors, and where each text's leaves start."""
-    s = symbols[np.frombuffer(b"\0\0\0" + b"\0\0\0\0".join(texts) + b"\0", np.uint8)].astype(np.uint32)
-    leaves = (s[:-3] << 18) | (s[1:-2] << 12) | (s[2:-1] << 6) | s[3:]
-    starts = np.concatenate([[0], np.cumsum([len(t) + 4 for t in texts])])
-    within = np.ones(len(leaves) + 3, bool)
-    for pad in (1, 2, 3):  # leaves that reach from one text into the next
-        within[starts[1:] - pad] = False
-    return leaves[within[: len(leaves)]], starts[:-1] - 3 * np.arange(len(texts))
-
-
-def code_table(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each leaf of the trie, from how often each was seen."""
-    levels = [counts.reshape(-1, SYMBOLS**order, SYMBOLS).sum(axis=0, dtype=np.float64) for order in range(3)]
-    levels.append(counts.reshape(-1, SYMBOLS))
-    unseen = levels[0] == 0
-    # Chance of each symbol not seen in a context, once that context is escaped.
-    escaped = unseen / max(1, unseen.sum())
-    for shorter, level in zip(levels, levels[1:], strict=False):
-        longer = np.empty(level.shape, np.float32)
-        for first in range(0, len(level), SYMBOLS**2):
-            own = level[first : first + SYMBOLS**2]
-            suffix = np.arange(first, first + len(own)) % len(shorter)
-            longer[first : first + len(own)] = _method_c(np.where(own > 0, 0, shorter[suffix]), escaped[suffix])
-        escaped = longer
-    for first in range(0, len(escaped), SYMBOLS**2):
-        part = slice(first, first + SYMBOLS**2)
-        escaped[part] = np.log10(np.maximum(_method_c(levels[3][part], escaped[part]), 1e-30))
-    return escaped.reshape(-1)
-
-
-def _method_c(counts: np.ndarray, escaped: np.ndarray) -> np.ndarray:
-    """Chances by method C, one context in each row; ``escaped`` has those after an escape."""
-    kinds = (counts > 0).sum(axis=1, keepdims=True)
-    total = np.maximum(counts.sum(axis=1, keepdims=True) + kinds, 1)
-    return np.where(counts > 0, counts / total, np.where(kinds > 0, kinds / total, 1) * escaped)
-
-
-class ByteModel:
-    """Sparse counts of the trie's leaves, and the symbol of each byte."""
-
-    def __init__(self, symbols: np.ndarray, leaves: np.ndarray, counts: np.ndarray) -> None:
-        self.symbols, self.leaves, self.counts = symbols, leaves, counts
-        self.mark = hash((symbols.tobytes(), leaves.tobytes(), counts.tobytes()))
-
-    def __hash__(self) -> int:
-        return self.mark
-
-    def __eq__(self, other: object) -> bool:
-        return isinstance(other, ByteModel) and self.mark == other.mark
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each lower-cased text and its end."""
-        leaves, starts = _paths(texts, self.symbols)
-        codes = _table(self)[leaves].astype(np.float64)
-        codes[leaves & _OTHER == _OTHER] -= np.log10(max(1, (self.symbols == _OTHER).sum()))
-        return np.add.reduceat(codes, starts)
-
-
-@lru_cache(maxsize=1)
-def _table(model: ByteModel) -> np.ndarray:
-    """Laid out once in each worker, whatever number of tasks it runs."""
-    dense = np.zeros(_LEAVES, np.float32)
-    dense[model.leaves] = model.counts
-    return code_table(dense)
+def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte and end with the ``CONTEXT`` bytes before it, as one number, and where each text's runs start."""
+    gap = _END * CONTEXT
+    s = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
+    runs = np.zeros(len(s) - CONTEXT, np.int64)
+    for i in range(CONTEXT + 1):
+        runs <<= 8
+        runs |= s[i : i + len(runs)]
+    sizes = np.array([len(t) for t in texts])
+    within = np.ones(len(runs), bool)
+    for pad in range(1, CONTEXT):  # runs that reach from one text into the next
+        within[np.cumsum(sizes + CONTEXT) - pad] = False
+    return runs[within], np.cumsum(sizes + 1) - sizes - 1
+
+
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value starts in a sorted array."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+
+
+def _summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values and the sum of their counts."""
+    order = np.argsort(values, kind="stable")
+    first = _firsts(values := values[order])
+    return values[first], np.add.reduceat(counts[order], first)
+
+
+def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted number among sorted keys, 0 if it is none."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def run_codes(runs: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 probability of the last byte of each run after the others.
+
+    ``runs`` are sorted and distinct, with how often the training texts hold each (0: never),
+    and include all training runs that share their last ``DEALT_BY`` context bytes with one of
+    them. ``short`` has the runs of ``DEALT_BY`` bytes of all training texts, and their counts.
+    """
+    codes, left = np.zeros(len(runs)), np.arange(len(runs))
+    keys, n = runs[counts > 0], counts[counts > 0]
+    ruled_out, ruled_total = np.zeros(len(runs), np.int64), np.zeros(len(runs), np.int64)
+    for order in range(CONTEXT, -1, -1):
+        wanted = runs[left] & ((1 << 8 * (order + 1)) - 1)
+        first = _firsts(keys >> 8)
+        contexts, kinds = keys[first] >> 8, np.diff(first, append=len(keys))
+        all_kinds = _lookup(contexts, kinds, wanted >> 8)
+        new_kinds = all_kinds - ruled_out
+        total = _lookup(contexts, np.add.reduceat(n, first), wanted >> 8) - ruled_total + new_kinds
+        seen = _lookup(keys, n, wanted)
+        codes[left] += np.log10(np.where(new_kinds > 0, np.where(seen > 0, seen, new_kinds) / np.maximum(total, 1), 1))
+        missed = seen == 0
+        left, ruled_out = left[missed], all_kinds[missed]
+        if order:
+            shorter = keys & ((1 << 8 * order) - 1)
+            keys, n = short if order == DEALT_BY else _summed(shorter, n)
+            ruled_total = _lookup(contexts, np.add.reduceat(_lookup(keys, n, shorter), first), wanted[missed] >> 8)
+    codes[left] -= np.log10(256 - len(keys))
+    return codes
+
+
+def _parts(runs: np.ndarray, n_parts: int) -> np.ndarray:
+    """Part of the trie that decides each run."""
+    context = (runs >> 8) & ((1 << 8 * DEALT_BY) - 1)
+    return (context * 0x9E3779B1 % (1 << 32) >> 8) % n_parts
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their bytes sorted by place, which compresses better."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(-1)
 
 
 def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
@@ -136,39 +154,45 @@ def count_words(texts: DataFrame, text: str = "text") -> DataFrame:
     return texts.select(F.col(text).alias("text")).mapInPandas(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _symbols(counts: DataFrame) -> np.ndarray:
-    """Symbol of each byte: 0 for the end, one each for white space and the most frequent bytes."""
+def _short_runs(named: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of ``DEALT_BY`` bytes in the training texts, sorted, and their counts."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(256)
+        seen = np.zeros(1 << 8 * DEALT_BY, np.uint32)
         for batch in batches:
-            weights = np.repeat(batch["n"].to_numpy(), batch["word"].map(len))
-            total += np.bincount(np.frombuffer(b"".join(batch["word"]), np.uint8), weights, 256)
-        yield pd.DataFrame({"byte": range(256), "n": total.astype(np.int64)})
+            for steps, counts in zip(batch["runs"], batch["counts"], strict=True):
+                np.add.at(seen, np.cumsum(_unpacked(steps)) & (len(seen) - 1), _unpacked(counts).astype(np.uint32))
+        found = np.flatnonzero(seen)
+        yield pd.DataFrame({"run": found, "n": seen[found].astype(np.int64)})
 
-    rows = counts.mapInPandas(run, "byte int, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0").collect()
-    ranked = [32, 10, *(r.byte for r in sorted(rows, key=lambda r: (-r.n, r.byte)))][: SYMBOLS - 2]
-    symbols = np.full(256, _OTHER, np.uint8)
-    symbols[ranked] = np.arange(1, len(ranked) + 1)
-    symbols[0] = _END
-    return symbols
+    table = named.select("runs", "counts").mapInPandas(run, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    runs, counts = table["run"].to_numpy(), table["n"].to_numpy()
+    order = np.argsort(runs)
+    return runs[order], counts[order]
 
 
-def train_bytes(texts: DataFrame, counts: DataFrame, text: str = "text") -> ByteModel:
-    """The byte trie of all texts; ``counts`` are their word counts."""
-    symbols = _symbols(counts)
+def _part_codes(named: DataFrame) -> DataFrame:
+    """(shard, part, codes): the code lengths of the runs that each shard names in each part."""
+    short = _short_runs(named)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(_LEAVES, np.uint32)
-        for batch in batches:
-            for _, part in _chunks(batch["text"]):
-                np.add.at(seen, _paths(part, symbols)[0], np.uint32(1))
-        leaves = np.flatnonzero(seen)
-        yield pd.DataFrame({"leaf": leaves.astype(np.int32), "n": seen[leaves].astype(np.int64)})
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        lists = [np.cumsum(_unpacked(steps)) for steps in rows["runs"]]
+        runs = np.concatenate(lists)
+        distinct, counts = _summed(runs, np.concatenate([_unpacked(c) for c in rows["counts"]]))
+        codes = run_codes(distinct, counts, short).astype("<f4")
+        return pd.DataFrame({"shard": rows["shard"], "part": rows["part"], "codes": [codes[np.searchsorted(distinct, x)].tobytes() for x in lists]})
+
+    return named.groupBy("part").applyInPandas(run, "shard long, part int, codes binary")
 
-    leaves = texts.select(F.col(text).alias("text")).mapInPandas(run, "leaf int, n long").groupBy("leaf").agg(F.sum("n").cast("float").alias("n"))
-    table = leaves.toArrow()
-    return ByteModel(symbols, table["leaf"].to_numpy(), table["n"].to_numpy())
+
+def _shard_scores(texts: list[bytes], found: pd.DataFrame, n_parts: int) -> np.ndarray:
+    """log10 probability of each text of a shard and its end."""
+    runs, starts = byte_runs(texts)
+    distinct = np.sort(runs)
+    distinct = distinct[_firsts(distinct)]
+    codes = np.empty(len(distinct))
+    codes[np.argsort(_parts(distinct, n_parts), kind="stable")] = np.frombuffer(b"".join(found.sort_values("part")["codes"]), "<f4")
+    return np.add.reduceat(codes[np.searchsorted(distinct, runs)], starts)
 
 
 def score_texts(texts: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,39 +206,70 @@ def score_texts(texts: DataFrame, training: Column, key: str = "doc_id", text: s
     learned = texts.where(training)
     counts = stored(count_words(learned, text), "word-counts")
     train_tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = train_bytes(learned, counts, text)
     frequent = counts.where(F.length("word") <= TABLE_WORD_BYTES).orderBy(F.desc("n"), "word").limit(TABLE_WORDS).collect()
     table = {bytes(r.word): float(np.log10(r.n + 1)) for r in frequent}
 
+    rows = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("learned"))
+    n_parts = max(LEAST_PARTS, (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES)
+    schema = pa.schema(
+        [("shard", pa.int64()), ("row", pa.int64()), ("key", pa.int64()), ("texts", pa.binary()), ("n_tokens", pa.int64()), ("n_table", pa.int64())]
+        + [("table_sum", pa.float64()), ("rare", pa.list_(pa.binary())), ("part", pa.int32()), ("runs", pa.binary()), ("counts", pa.binary())]
+    )
+
+    def batch_of(n: int, **columns: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, part in _chunks(pd.Series(batch.column("text").to_pylist(), dtype=object)):
-                split = [byte_words(t) for t in batch.column("text").slice(start, len(part)).to_pylist()]
+            for start, part in _chunks(batch.column("text").to_pylist()):
+                split = [t.split() for t in part]
                 found = [[*map(table.get, words), table.get(_END_WORD)] for words in split]
                 known = [[x for x in row if x is not None] for row in found]
-                rare = [[w for w, x in zip(words, row, strict=False) if x is None] for words, row in zip(split, found, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("key").slice(start, len(part)),
-                        pa.array([len(row) for row in found], pa.int64()),
-                        pa.array([len(row) for row in known], pa.int64()),
-                        pa.array([sum(row) for row in known], pa.float64()),
-                        pa.array(model.scores(part), pa.float64()),
-                        pa.array(rare, pa.list_(pa.binary())),
-                    ],
-                    names=["key", "n_tokens", "n_table", "table_sum", "score", "rare"],
+                yield batch_of(
+                    len(part),
+                    row=range(shard, shard + len(part)),
+                    key=batch.column("key").slice(start, len(part)).to_pylist(),
+                    n_tokens=[len(row) for row in found],
+                    n_table=[len(row) for row in known],
+                    table_sum=[sum(row) for row in known],
+                    rare=[[w for w, x in zip(words, row, strict=False) if x is None] for words, row in zip(split, found, strict=True)],
+                )
+                yield batch_of(1, shard=[shard], texts=[zlib.compress(_END.join(part), 1)])
+                learned = batch.column("learned").slice(start, len(part)).to_numpy(zero_copy_only=False)
+                runs = np.sort(byte_runs(part)[0] << 1 | np.repeat(learned, [len(t) + 1 for t in part]))
+                first = _firsts(runs >> 1)
+                distinct, counts = runs[first] >> 1, np.add.reduceat(runs & 1, first)
+                parts = _parts(distinct, n_parts)
+                order = np.argsort(parts, kind="stable")
+                cuts = _firsts(parts[order])
+                yield batch_of(
+                    len(cuts),
+                    shard=[shard] * len(cuts),
+                    part=parts[order][cuts],
+                    runs=[_packed(np.diff(x, prepend=0)) for x in np.split(distinct[order], cuts[1:])],
+                    counts=[_packed(x) for x in np.split(counts[order], cuts[1:])],
                 )
+                shard += len(part)
+
+    fields = "shard long, row long, key long, texts binary, n_tokens long, n_table long, table_sum double, rare array<binary>, part int, runs binary, counts binary"
+    shards = stored(rows.mapInArrow(run, fields), "text-shards")
+    read = shards.where("row is not null")
+    codes = _part_codes(shards.where("part is not null").select("shard", "part", "runs", "counts"))
+
+    def add_up(these: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        scores = _shard_scores(zlib.decompress(these["texts"][0]).split(_END), found, n_parts)
+        return pd.DataFrame({"row": these["shard"][0] + np.arange(len(scores)), "score": scores})
 
-    rows = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    schema = "key long, n_tokens long, n_table long, table_sum double, score double, rare array<binary>"
-    scored = stored(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    scores = shards.where("texts is not null").select("shard", "texts").groupBy("shard").cogroup(codes.groupBy("shard")).applyInPandas(add_up, "row long, score double")
+    scored = read.select("row", "key", "n_tokens", "n_table", "table_sum").join(scores, "row")
     others = (
-        scored.select("row", F.explode("rare").alias("word"))
+        read.select("row", F.explode("rare").alias("word"))
         .join(counts, "word")
         .groupBy("row")
         .agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"), F.count("*").alias("n_rare"))
     )
-    return scored.drop("rare").join(others, "row", "left").select(
+    return scored.join(others, "row", "left").select(
         F.col("key").alias(key),
         "n_tokens",
         (F.col("n_table") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

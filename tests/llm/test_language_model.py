@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from geotrips.llm import language_model as lm
 
 
-def brute_chance(history, symbol, counts, alphabet=lm.SYMBOLS):
+def brute_chance(history, symbol, counts, alphabet=256):
     """Method C with exclusion, one context after the other; counts: {context: Counter}."""
     out, chance = set(), 1.0
-    for order in (3, 2, 1, 0):
-        seen = {s: n for s, n in counts.get(history[3 - order :], {}).items() if s not in out}
+    for order in range(lm.CONTEXT, -1, -1):
+        seen = {s: n for s, n in counts.get(history[lm.CONTEXT - order :], {}).items() if s not in out}
         if seen:
             total = sum(seen.values()) + len(seen)
             if symbol in seen:
@@ -21,28 +21,42 @@ def brute_chance(history, symbol, counts, alphabet=lm.SYMBOLS):
     return chance / (alphabet - len(out))
 
 
-def test_code_lengths_equal_the_definition():
+def brute_score(text, counts):
+    padded = b"\xff" * lm.CONTEXT + text + b"\xff"
+    return sum(math.log10(brute_chance(padded[i - lm.CONTEXT : i], padded[i], counts)) for i in range(lm.CONTEXT, len(padded)))
+
+
+def test_code_lengths_equal_the_definition(spark, monkeypatch):
+    """Texts in two scripts, with more different bytes than one alphabet has, in many shards."""
     rng = np.random.default_rng(4)
-    text = rng.integers(0, 6, 400) * 3
-    dense, counts = np.zeros((lm.SYMBOLS,) * 4, np.float32), {}
-    for i in range(3, len(text)):
-        path = tuple(map(int, text[i - 3 : i + 1]))
-        dense[path] += 1
-        for order in range(4):
-            counts.setdefault(path[3 - order : 3], Counter())[path[3]] += 1
-    table = lm.code_table(dense.reshape(-1)).reshape(dense.shape)
-    assert np.allclose((10.0 ** table[:16, :16, :16]).sum(axis=3), 1, atol=1e-4)
-    for path in [*map(tuple, rng.integers(0, 18, (300, 4))), (0, 3, 6, 9), (50, 3, 6, 9)]:
-        want = brute_chance(tuple(map(int, path[:3])), int(path[3]), counts)
-        assert abs(table[path] - math.log10(want)) < 1e-4
-
-
-def test_paths_stay_within_their_text():
-    symbols = np.minimum(np.arange(256), 63).astype(np.uint8)
-    leaves, starts = lm._paths([b"\x01\x02", b"", b"\x03"], symbols)
-    assert [tuple(x >> s & 63 for s in (18, 12, 6, 0)) for x in leaves.tolist()] == [
-        (0, 0, 0, 1), (0, 0, 1, 2), (0, 1, 2, 0), (0, 0, 0, 0), (0, 0, 0, 3), (0, 0, 3, 0),
-    ]
+    letters = [*"abcde \0", *map(chr, range(0x400, 0x4A0)), "\u4e2d", "\U0001f600"]
+    texts = ["".join(letters[i] for i in rng.integers(0, rng.choice([6, len(letters)]), rng.integers(0, 90))) for _ in range(80)]
+    monkeypatch.setattr(lm, "SHARD_BYTES", 500)
+    counts = {}
+    for text in texts[20:]:
+        padded = b"\xff" * lm.CONTEXT + text.encode().lower() + b"\xff"
+        for i in range(lm.CONTEXT, len(padded)):
+            for order in range(lm.CONTEXT + 1):
+                counts.setdefault(padded[i - order : i], Counter())[padded[i]] += 1
+    chances = [brute_chance(b"bcabca"[-lm.CONTEXT :], s, counts) for s in range(256)]
+    assert abs(sum(chances) - 1) < 1e-9
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") >= 20).collect()}
+    for i, text in enumerate(texts):
+        assert abs(got[i] - brute_score(text.encode().lower(), counts)) < 1e-3
+
+
+def test_long_wording_that_was_learned_costs_less(spark):
+    """Both texts have the same runs of four bytes; only one has the learned runs of six."""
+    learned, swapped = "xabcdp222 yabcdq222 333", "xabcdq222 yabcdp222 333"
+    docs = spark.createDataFrame([(i, learned) for i in range(1, 40)] + [(0, learned), (-1, swapped)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("doc_id") > 0).collect()}
+    assert got[0] > got[-1] + 1
+
+
+def test_runs_stay_within_their_text():
+    runs, starts = lm.byte_runs([b"\x01\x02", b"", b"\x03"])
+    assert [x.to_bytes(lm.CONTEXT + 1, "big").lstrip(b"\xff") for x in runs.tolist()] == [b"\x01", b"\x01\x02", b"\x01\x02\xff", b"", b"\x03", b"\x03\xff"]
     assert starts.tolist() == [0, 3, 4]
 
 
