@@ -66,6 +66,26 @@ def _phone_valid(value: Column) -> Column:
     return F.length(_digits(value)).between(8, 15)
 
 
+#: Characters in an IBAN, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_rest() -> str:
+    """What follows the check digits: as many characters as the country has, in groups of four."""
+    forms = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+        forms.append(f"(?<=(?:{countries.replace(' ', '|')})[0-9][0-9])(?: ?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    return f"(?:{'|'.join(forms)})"
+
+
 @dataclass(frozen=True)
 class Kind:
     name: str
@@ -104,7 +124,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![A-Za-z0-9])",
+        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}" + _iban_rest() + "(?![A-Za-z0-9])",
         iban_valid, 0.7, r"iban|account|\bbank|konto",
     ),
     Kind(
