@@ -1,6 +1,7 @@
 """Benchmark passages inside training texts.
 
-Each item is compared with windows of its own number of words, slid over every text. A
+Each item is compared with windows of its own number of words, slid over every text; a text
+that is somewhat shorter than the item is compared whole. A
 window's SimHash is looked up in the items of that length: eight blocks of eight bits, of
 which one at least differs in no more than two bits if the whole differs in no more than
 ``RADIUS``, so no item within the radius is missed. What is found counts only if the weighted
@@ -98,14 +99,15 @@ class ItemIndex:
         known = np.fromiter(map(self.known.__contains__, _shingles(words)), bool, len(listed))
         running = np.concatenate([[0], np.cumsum(known)])
         for size, items in self.items.items():
-            if size > len(hashes):
+            length = min(size, len(hashes))  # a text shorter than the item is a single window
+            if length < similarity * size:
                 continue
-            starts = np.flatnonzero(running[size:] - running[:-size] >= similarity * size)
+            starts = np.flatnonzero(running[length:] - running[:-length] >= similarity * size)
             for piece in np.split(starts, np.flatnonzero(np.diff(starts // _PIECE)) + 1) if len(starts) else ():
-                first, last = int(piece[0]), int(piece[-1]) + size
-                for at, n in self.near(size, _window_prints(hashes[first:last], size, piece - first)).tolist():
+                first, last = int(piece[0]), int(piece[-1]) + length
+                for at, n in self.near(size, _window_prints(hashes[first:last], length, piece - first)).tolist():
                     start, (item_id, counts) = int(piece[at]), items[n]
-                    score = _similarity(counts, Counter(listed[start : start + size]))
+                    score = _similarity(counts, Counter(listed[start : start + length]))
                     if score >= similarity and score > best.get(item_id, (0.0, 0))[0]:
                         best[item_id] = (score, start)
         return best

@@ -6,7 +6,7 @@ from geotrips.llm import decontamination as dc
 
 
 def brute(text, items, least=0.8):
-    """Best similarity for each item over every window of its length."""
+    """Best similarity for each item over every window of its length, or the whole of a shorter text."""
 
     def shingles(words):
         return [tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))] if words else []
@@ -18,7 +18,7 @@ def brute(text, items, least=0.8):
     for item_id, item in items:
         theirs = Counter(shingles(words(item)))
         size = theirs.total()
-        for start in range(len(mine) - size + 1) if size else ():
+        for start in range(max(1, len(mine) - size + 1)) if size and mine else ():
             window = Counter(mine[start : start + size])
             score = (window & theirs).total() / (window | theirs).total()
             if score >= least:
@@ -37,6 +37,7 @@ def test_leaks_equal_a_search_of_all_windows(spark):
             words[rng.randrange(len(words))] = "changed"
         noise = [" ".join(rng.choices(vocabulary, k=rng.randrange(60))) for _ in range(2)]
         texts.append(f"{noise[0]}\n{' '.join(words).upper()}. {noise[1]}")
+        texts.append(" ".join(item.split()[rng.randrange(4) : -1 - rng.randrange(9)]))
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, item_id int")
     table = spark.createDataFrame(items, "item_id long, text string")
     got = {}
@@ -50,6 +51,15 @@ def test_leaks_equal_a_search_of_all_windows(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - set(want)
 
 
+def test_a_shortened_item_is_found(spark):
+    words = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, " ".join(words[:39])), (2, " ".join(words[4:])), (3, " ".join(words[:30]))], "doc_id long, text string")
+    table = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.similarity, r.first_word) for r in dc.find_leaks(docs, table).collect())
+    assert found == [(1, 7, 35 / 36, 0), (2, 7, 32 / 36, 0)]
+    assert [r.doc_id for r in dc.drop_leaks(docs, table).collect()] == [3]
+
+
 def test_items_in_several_passes_and_empty_tables(spark, monkeypatch):
     items = [(i, f"item {i} has its own seven words {i}") for i in range(9)]
     docs = spark.createDataFrame([(i, f"before {t} after") for i, t in items] * 2, "doc_id long, text string")
