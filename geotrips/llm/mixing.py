@@ -37,8 +37,9 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0, weig
     full = F.coalesce(F.sum("cap").over(by_cap.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(by_cap.rowsBetween(Window.currentRow, Window.unboundedFollowing))
     levels = named.withColumn("level", (F.sum("source_size").over(everything) * share - full) / open_weight)
+    levels = levels.withColumn("place", F.row_number().over(by_cap))
     fits = F.col("level") * F.col("weight") <= F.col("cap")
-    level = F.min(F.when(fits, F.struct(F.col("cap") / F.col("weight"), F.col("level").alias("level")))).over(everything)["level"]
+    level = F.min(F.when(fits, F.struct("place", "level"))).over(everything)["level"]
     return levels.withColumn("target", F.coalesce(F.least("cap", level * F.col("weight")), "cap")).select(
         "source", "source_size", "target"
     )

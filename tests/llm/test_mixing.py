@@ -26,12 +26,21 @@ def brute_targets(sizes, weights=(3, 1, 2)):
 def test_targets_equal_step_by_step_sharing(spark):
     rng = random.Random(3)
     for n in (1, 2, 7, 40):
-        sizes = {(f"s{i}" if i else None): rng.choice([0, 1, 10, 1000, rng.randrange(10**6)]) for i in range(n)}
-        df = spark.createDataFrame(list(sizes.items()), "source string, size long")
-        got = {r.source: r.target for r in mixing.source_targets(df).collect()}
-        want = brute_targets(sizes)
-        assert got.keys() == want.keys()
-        assert all(abs(got[s] - want[s]) <= 1e-6 * max(1, want[s]) for s in want)
+        check_targets(spark, {(f"s{i}" if i else None): rng.choice([0, 1, 10, 1000, rng.randrange(10**6)]) for i in range(n)})
+
+
+def test_targets_of_tied_sources(spark):
+    """Sources that reach their caps together, at the row that decides or before it."""
+    for sizes in ((300, 100, 200), (300, 100, 201), (5, 5, 5, 5), (300, 100, 200, 9000, 3000), (1, 1000, 2000, 3000, 1000)):
+        check_targets(spark, dict(zip("abcde", sizes, strict=False)))
+
+
+def check_targets(spark, sizes):
+    df = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    got = {r.source: r.target for r in mixing.source_targets(df).collect()}
+    want = brute_targets(sizes)
+    assert got.keys() == want.keys()
+    assert all(abs(got[s] - want[s]) <= 1e-6 * max(1, want[s]) for s in want)
 
 
 def test_fit_finds_the_best_sum():
