@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,18 +34,20 @@ CONTEXT = 5
 DEALT_BY = 3
 #: Stands for the end of a text and for what precedes it; no UTF-8 text holds this byte.
 _END = b"\xff"
-#: Words whose counts are sent to every task; the rest are joined.
+#: Words whose counts are sent to every task, the end of a text first; the rest are joined.
 TABLE_WORDS, TABLE_WORD_BYTES = 50_000, 256
 #: Distinct words that a task counts before it passes them on.
 _COUNTED_WORDS = 150_000
 #: Text in a shard, about, and text whose runs share a part of the trie, on average.
 SHARD_BYTES, PART_BYTES = 8 << 20, 64 << 20
+#: Runs of a shard that are held at a time before equal ones are counted together.
+PIECE_RUNS = 1 << 20
 LEAST_PARTS = 64
 #: The end of a text, counted like a word; no word is empty.
 _END_WORD = b""
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
+def _chunks(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]]:
     """(first row, lower-cased texts) of runs of rows with about ``SHARD_BYTES`` bytes."""
     start, size, part = 0, 0, []
     for row, text in enumerate(texts):
@@ -58,19 +60,36 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[int, list[bytes]]]:
         yield start, part
 
 
-def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte and end with the ``CONTEXT`` bytes before it, as one number, and where each text's runs start."""
+def byte_runs(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Every byte and end with the ``CONTEXT`` bytes before it, as one number, in order and some at a time."""
     gap = _END * CONTEXT
     s = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
-    runs = np.zeros(len(s) - CONTEXT, np.int64)
-    for i in range(CONTEXT + 1):
-        runs <<= 8
-        runs |= s[i : i + len(runs)]
-    sizes = np.array([len(t) for t in texts])
-    within = np.ones(len(runs), bool)
+    within = np.ones(len(s) - CONTEXT, bool)
+    ends = np.cumsum([len(t) + CONTEXT for t in texts])
     for pad in range(1, CONTEXT):  # runs that reach from one text into the next
-        within[np.cumsum(sizes + CONTEXT) - pad] = False
-    return runs[within], np.cumsum(sizes + 1) - sizes - 1
+        within[ends - pad] = False
+    for start in range(0, len(within), PIECE_RUNS):
+        wanted = within[start : start + PIECE_RUNS]
+        runs = np.zeros(len(wanted), np.int64)
+        for i in range(start, start + CONTEXT + 1):
+            runs <<= 8
+            runs |= s[i : i + len(runs)]
+        yield runs[wanted]
+
+
+def distinct_runs(texts: list[bytes], learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of some texts, sorted, and how often the learned texts hold each."""
+    flags = np.repeat(learned, [len(t) + 1 for t in texts])
+    distinct, counts, at = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
+    for runs in byte_runs(texts):
+        at += len(runs)
+        runs <<= 1
+        runs |= flags[at - len(runs) : at]
+        runs.sort()
+        first = _firsts(runs >> 1)
+        found = np.add.reduceat(runs & 1, first) if len(runs) else runs
+        distinct, counts = _summed(np.concatenate([distinct, runs[first] >> 1]), np.concatenate([counts, found]))
+    return distinct, counts
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -82,7 +101,7 @@ def _summed(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Sorted distinct values and the sum of their counts."""
     order = np.argsort(values, kind="stable")
     first = _firsts(values := values[order])
-    return values[first], np.add.reduceat(counts[order], first)
+    return values[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
 def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -187,12 +206,25 @@ def _part_codes(named: DataFrame) -> DataFrame:
 
 def _shard_scores(texts: list[bytes], found: pd.DataFrame, n_parts: int) -> np.ndarray:
     """log10 probability of each text of a shard and its end."""
-    runs, starts = byte_runs(texts)
-    distinct = np.sort(runs)
-    distinct = distinct[_firsts(distinct)]
-    codes = np.empty(len(distinct))
+    distinct, _ = distinct_runs(texts, np.zeros(len(texts), bool))
+    codes = np.empty(len(distinct), np.float32)
     codes[np.argsort(_parts(distinct, n_parts), kind="stable")] = np.frombuffer(b"".join(found.sort_values("part")["codes"]), "<f4")
-    return np.add.reduceat(codes[np.searchsorted(distinct, runs)], starts)
+    spent = np.concatenate([codes[np.searchsorted(distinct, runs)] for runs in byte_runs(texts)])
+    sizes = np.array([len(t) + 1 for t in texts])
+    return np.add.reduceat(spent, np.cumsum(sizes) - sizes, dtype=np.float64)
+
+
+def _known_words(texts: list[bytes], table: dict[bytes, float]) -> dict[str, list]:
+    """Tokens of each text, how many the table holds, the sum of their values, and the words it lacks."""
+    out = {"n_tokens": [], "n_table": [], "table_sum": [], "rare": []}
+    for text in texts:
+        words = text.split()
+        found = [*map(table.get, words), table.get(_END_WORD)]
+        rare = [w for w, x in zip(words, found, strict=False) if x is None]
+        values = [x for x in found if x is not None]
+        for name, value in zip(out, (len(words) + 1, len(values), sum(values), rare), strict=True):
+            out[name].append(value)
+    return out
 
 
 def score_texts(texts: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -206,7 +238,7 @@ def score_texts(texts: DataFrame, training: Column, key: str = "doc_id", text: s
     learned = texts.where(training)
     counts = stored(count_words(learned, text), "word-counts")
     train_tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.length("word") <= TABLE_WORD_BYTES).orderBy(F.desc("n"), "word").limit(TABLE_WORDS).collect()
+    frequent = counts.where(F.length("word") <= TABLE_WORD_BYTES).orderBy(F.length("word") > 0, F.desc("n"), "word").limit(TABLE_WORDS).collect()
     table = {bytes(r.word): float(np.log10(r.n + 1)) for r in frequent}
 
     rows = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("learned"))
@@ -222,24 +254,16 @@ def score_texts(texts: DataFrame, training: Column, key: str = "doc_id", text: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for start, part in _chunks(batch.column("text").to_pylist()):
-                split = [t.split() for t in part]
-                found = [[*map(table.get, words), table.get(_END_WORD)] for words in split]
-                known = [[x for x in row if x is not None] for row in found]
+            for start, part in _chunks(t.as_py() for t in batch.column("text")):
                 yield batch_of(
                     len(part),
                     row=range(shard, shard + len(part)),
                     key=batch.column("key").slice(start, len(part)).to_pylist(),
-                    n_tokens=[len(row) for row in found],
-                    n_table=[len(row) for row in known],
-                    table_sum=[sum(row) for row in known],
-                    rare=[[w for w, x in zip(words, row, strict=False) if x is None] for words, row in zip(split, found, strict=True)],
+                    **_known_words(part, table),
                 )
                 yield batch_of(1, shard=[shard], texts=[zlib.compress(_END.join(part), 1)])
                 learned = batch.column("learned").slice(start, len(part)).to_numpy(zero_copy_only=False)
-                runs = np.sort(byte_runs(part)[0] << 1 | np.repeat(learned, [len(t) + 1 for t in part]))
-                first = _firsts(runs >> 1)
-                distinct, counts = runs[first] >> 1, np.add.reduceat(runs & 1, first)
+                distinct, counts = distinct_runs(part, learned)
                 parts = _parts(distinct, n_parts)
                 order = np.argsort(parts, kind="stable")
                 cuts = _firsts(parts[order])

@@ -32,6 +32,7 @@ def test_code_lengths_equal_the_definition(spark, monkeypatch):
     letters = [*"abcde \0", *map(chr, range(0x400, 0x4A0)), "\u4e2d", "\U0001f600"]
     texts = ["".join(letters[i] for i in rng.integers(0, rng.choice([6, len(letters)]), rng.integers(0, 90))) for _ in range(80)]
     monkeypatch.setattr(lm, "SHARD_BYTES", 500)
+    monkeypatch.setattr(lm, "PIECE_RUNS", 64)
     counts = {}
     for text in texts[20:]:
         padded = b"\xff" * lm.CONTEXT + text.encode().lower() + b"\xff"
@@ -55,9 +56,25 @@ def test_long_wording_that_was_learned_costs_less(spark):
 
 
 def test_runs_stay_within_their_text():
-    runs, starts = lm.byte_runs([b"\x01\x02", b"", b"\x03"])
+    runs = np.concatenate([*lm.byte_runs([b"\x01\x02", b"", b"\x03"])])
     assert [x.to_bytes(lm.CONTEXT + 1, "big").lstrip(b"\xff") for x in runs.tolist()] == [b"\x01", b"\x01\x02", b"\x01\x02\xff", b"", b"\x03", b"\x03\xff"]
-    assert starts.tolist() == [0, 3, 4]
+
+
+def test_runs_counted_in_pieces(monkeypatch):
+    texts, learned = [b"abcabcabc", b"", b"bcabcab" * 9], np.array([True, True, False])
+    whole = lm.distinct_runs(texts, learned)
+    monkeypatch.setattr(lm, "PIECE_RUNS", 7)
+    pieces = lm.distinct_runs(texts, learned)
+    assert all((a == b).all() for a, b in zip(whole, pieces, strict=True))
+    assert whole[1].sum() == 11 and (np.diff(whole[0]) > 0).all()
+
+
+def test_the_end_is_known_however_small_the_table(spark, monkeypatch):
+    monkeypatch.setattr(lm, "TABLE_WORDS", 2)
+    docs = spark.createDataFrame([(1, "a a a b b b c c c"), (2, "a b c"), (3, "d")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_known, r.base_score) for r in lm.score_texts(docs, F.col("doc_id") < 3).collect()}
+    assert {i: n for i, (n, _) in got.items()} == {1: 10, 2: 4, 3: 1}
+    assert abs(got[3][1] - (math.log10(1 / 19) + math.log10(3 / 19))) < 1e-9
 
 
 def test_scores_equal_their_definition(spark, odd, monkeypatch):
