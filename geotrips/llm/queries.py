@@ -7,11 +7,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrips.llm import decontamination, language_model, mixing, permutation_index, pii, quality, simhash, token_counts, toxicity, warc
+from geotrips.llm import (
+    decontamination,
+    language_model,
+    languages,
+    mixing,
+    permutation_index,
+    pii,
+    quality,
+    simhash,
+    spelling,
+    token_counts,
+    toxicity,
+    warc,
+    whitening,
+)
 from geotrips.llm.common import hash_fold, read
 
 #: Folds of the labelled rows and of the texts a language model sees; the one with this number is never learned from.
 LABEL_FOLDS, TEXT_FOLDS, HELD_OUT_FOLD = 4, 7, 2
+#: Folds of the texts whose language is learned from; this one is not.
+LANGUAGE_FOLDS, UNSEEN_LANGUAGE_FOLD = 5, 0
 QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.3
 
 
@@ -81,3 +97,21 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC archives and read back: payload size, digest and kind of record."""
     records = warc.read_records(warc.archive_pages(read(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 16 directions of largest variance, each at variance one."""
+    return whitening.whiten_vectors(read(spark, folder, "embeddings"))
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents with their commoner spelling one letter away, if there is one."""
+    return spelling.spelling_variants(read(spark, folder, "documents"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document by profiles; one fold in five is not learned from."""
+    documents = read(spark, folder, "documents")
+    held_out = hash_fold(F.col("doc_id"), LANGUAGE_FOLDS) == UNSEEN_LANGUAGE_FOLD
+    found = languages.predict(documents, languages.train(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
