@@ -15,12 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Numbers in a vector, and letters in a run.
 DIMENSIONS, RUN = 1024, 3
-#: Texts a language's profile is made of at most, and the longest among them.
+#: Texts a language's profile is made of, about, and the longest among them.
 MAX_TEXTS, MAX_TEXT_CHARS = 1000, 200_000
 #: The answer for a text without letters.
 UNKNOWN = "und"
@@ -61,16 +61,17 @@ def text_vector(text: str | None) -> np.ndarray | None:
 
 
 def train(texts: DataFrame, language: str = "lang", text: str = "text", max_texts: int = MAX_TEXTS) -> dict[str, np.ndarray]:
-    """The profile of each language, from at most ``max_texts`` of its texts drawn by a seeded hash.
+    """The profile of each language, from about ``max_texts`` different texts drawn by a seeded hash.
 
     Rows without a language, without text or longer than ``MAX_TEXT_CHARS`` teach nothing.
     """
     rows = texts.select(F.col(language).cast("string").alias("language"), F.col(text).alias("text"), F.xxhash64(text, F.lit(13)).alias("hash"))
     usable = rows.where(F.col("language").isNotNull() & (F.length("text") <= MAX_TEXT_CHARS))
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
-    drawn = usable.select("language", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= max_texts)
-    last = drawn.groupBy("language").agg(F.max("hash").alias("last"))
-    chosen = usable.join(last, "language").where(F.col("hash") <= F.col("last")).dropDuplicates(["language", "hash"])
+    sizes = usable.groupBy("language").agg(F.approx_count_distinct("hash").alias("texts")).collect()
+    # Hashes spread evenly over 64 bits, so those below a cut are the wanted share of the texts.
+    cuts = [(r.language, min(int(2**64 * max_texts / max(r.texts, 1)) - 2**63, 2**63 - 1)) for r in sizes]
+    cut = texts.sparkSession.createDataFrame(cuts, "language string, cut long")
+    chosen = usable.join(cut, "language").where(F.col("hash") <= F.col("cut")).dropDuplicates(["language", "hash"])
 
     def bundle(these: pd.DataFrame) -> pd.DataFrame:
         vectors = [v for v in map(text_vector, these["text"]) if v is not None]

@@ -33,6 +33,8 @@ _PLAIN = 64
 _PRIME, _BASE = (1 << 127) - 1, 0x9E3779B97F4A7C15F39CC0605CEDC835
 #: Distinct words that a task counts, and turned words that it makes, before it passes them on.
 _COUNTED, _TURNED = 200_000, 50_000
+#: Words that a task turns; each makes about twenty rows.
+_WORDS_PER_TASK = 25_000
 
 
 def word_runs(text: str | None) -> list[bytes]:
@@ -126,7 +128,8 @@ def _near(a: Column, b: Column) -> Column:
 def neighbours(words: DataFrame) -> DataFrame:
     """(id, n_near, best) for each word that has a neighbour; best is its commonest (n, -id)."""
     member = F.struct("id", "n", "whole", "first")
-    runs = _turned_words(words).groupBy("turned").agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
+    dealt = words.repartition(words.count() // _WORDS_PER_TASK + 1)
+    runs = _turned_words(dealt).groupBy("turned").agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
 
     def seen_from(a: Column) -> Column:
         others = F.filter("members", lambda b: _near(a, b))
