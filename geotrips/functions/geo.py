@@ -41,6 +41,20 @@ def make_point(lon: str | Column = "longitude", lat: str | Column = "latitude",
     return F.when(has_coordinates(lat, lon), point)
 
 
+def point_bytes(lon: str | Column = "longitude", lat: str | Column = "latitude", srid: int = WGS84_SRID) -> Column:
+    """The point in extended well-known binary, little-endian, as spatial databases store it; null without both coordinates."""
+    lon, lat = _col(lon), _col(lat)
+
+    def little_endian(value: Column) -> Column:
+        bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToRawLongBits"), value).cast("long")
+        turned = F.java_method(F.lit("java.lang.Long"), F.lit("reverseBytes"), bits).cast("long")
+        return F.lpad(F.hex(turned), 16, "0")
+
+    # Byte order, the type of a point with a reference id, and that id.
+    head = "01" + "01000020" + srid.to_bytes(4, "little").hex()
+    return F.when(has_coordinates(lat, lon), F.unhex(F.concat(F.lit(head), little_endian(lon), little_endian(lat))))
+
+
 def earth_centred(lat: str | Column, lon: str | Column) -> tuple[Column, Column, Column]:
     """Cartesian metres from the Earth's centre. The straight line between two points is never longer than the geodesic."""
     phi, lam = F.radians(_col(lat)), F.radians(_col(lon))

@@ -188,3 +188,60 @@ def latest_positions(points: DataFrame) -> DataFrame:
     return valid.groupBy("vehicle_id").agg(best).select(
         "vehicle_id", "best.id", "best.event_time", "best.latitude", "best.longitude", "best.speed"
     )
+
+
+def speed_bin(lo: float | None, hi: float | None, nbins: int = 30):
+    """Number of a row's bin among ``nbins`` equally wide ones from ``lo`` to ``hi``, from 1; null without a speed."""
+    speed = clean_speed()
+    if lo is None or hi == lo:
+        return F.when(speed.isNotNull(), 1)
+    place = F.floor((speed - F.lit(lo)) / F.lit((hi - lo) / nbins)).cast("int") + 1
+    return F.when(speed.isNotNull(), F.least(F.greatest(place, F.lit(1)), F.lit(nbins)))
+
+
+def figures_by_panel(rows: DataFrame, nbins: int = 30) -> DataFrame:
+    """Mergeable figures per speed bin, UTC hour of day and vehicle, from one pass after that for the speed range.
+
+    Rows are first reduced to sums per bin, hour and vehicle; the three panels are grouping
+    sets over those, so the distinct vehicles of a panel are counted over sums, not rows.
+    """
+    speed = clean_speed()
+    lo, hi = rows.agg(F.min(speed), F.max(speed)).first()
+    sums = rows.groupBy(
+        speed_bin(lo, hi, nbins).alias("speed_bin"), utc_hour("event_time").alias("hour"), "vehicle_id"
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(speed).alias("speed_sum"),
+        F.count(speed).alias("speed_n"),
+        F.max("event_time").alias("latest_time"),
+    )
+    panels = {"speed": "speed_bin", "hour": "hour", "vehicle": "vehicle_id"}
+    grouped = sums.groupingSets([[F.col(c)] for c in panels.values()], *panels.values()).agg(
+        F.sum("n").alias("record_count"),
+        F.count_distinct(F.col("vehicle_id")).alias("vehicle_count"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
+        F.max("latest_time").alias("latest_time"),
+        *[F.grouping(c).alias(f"without_{name}") for name, c in panels.items()],
+    )
+    panel = F.coalesce(*[F.when(F.col(f"without_{name}") == 0, name) for name in panels])
+    item = F.coalesce(*[F.when(F.col(f"without_{name}") == 0, F.col(c).cast("string")) for name, c in panels.items()])
+    return grouped.select(
+        panel.alias("panel"), item.alias("item"), "record_count", "vehicle_count", "speed_sum", "speed_n", "latest_time"
+    )
+
+
+def finish_panel(figures: DataFrame) -> DataFrame:
+    """Figures with the mean speed in place of its sums, 0.0 without any speed."""
+    mean = F.coalesce(F.try_divide("speed_sum", "speed_n"), F.lit(0.0))
+    return figures.select("panel", "item", "record_count", "vehicle_count", mean.alias("avg_speed"), "latest_time")
+
+
+def set_figures(rows: DataFrame, panel: str) -> DataFrame:
+    """One row for a whole set of rows, also when it is empty."""
+    return rows.agg(
+        F.count(F.lit(1)).alias("record_count"),
+        F.count_distinct("vehicle_id").alias("vehicle_count"),
+        F.coalesce(F.avg(clean_speed()), F.lit(0.0)).alias("avg_speed"),
+        F.max("event_time").alias("latest_time"),
+    ).select(F.lit(panel).alias("panel"), F.lit("all").alias("item"), "*")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from geotrips.functions.geo import make_point
 from geotrips.functions.labels import district_label as label_of
-from geotrips.operators import approx, dashboard
+from geotrips.operators import approx, dashboard, spatial
 from geotrips.operators.filters import apply_filters
+from geotrips.plans.serving_table import ServingTable
 from geotrips.schemas import POINT
 from geotrips.session import use_utc, workspace
 from geotrips.sources.csv import write_csv
-from geotrips.sources.tables import read_named
+from geotrips.sources.tables import overwrite_table, read_named, read_table
 
 
 def served_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,3 +266,38 @@ def vehicle_speed_outliers(spark: SparkSession, folder: str, lower: float = 0.01
 def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate speed percentiles over all served points."""
     return approx.approx_speed_quantiles(served_points(spark, folder))
+
+
+def report_from_serving(
+    spark: SparkSession,
+    target: ServingTable,
+    output: str,
+    top: int = 10,
+    radius: dict | None = None,
+    format: str = "parquet",
+    **filters,
+) -> DataFrame:
+    """All panels of the dashboard from the serving database: total, speed, hour, vehicle and radius.
+
+    The filtered rows are read from the database once, with the filters it can apply, and kept
+    at ``output``; the panels, the newest records (``latest_records``) and the map's points
+    (``map_points``) come from there. The radius search ignores the filters and reads its
+    bounding box only. Each panel has a row per item with its rows, distinct vehicles, mean
+    speed and latest time.
+    """
+    use_utc(spark)
+    served = dashboard.load_points(target.read(spark).drop("geom"))
+    overwrite_table(apply_filters(served, **filters), f"{output}/filtered", format)
+    rows = read_table(spark, f"{output}/filtered", format)
+    overwrite_table(dashboard.latest(rows), f"{output}/latest_records", format)
+    overwrite_table(dashboard.map_points(rows), f"{output}/map_points", format)
+    overwrite_table(dashboard.figures_by_panel(rows), f"{output}/figures", format)
+    figures = read_table(spark, f"{output}/figures", format)
+    by_vehicle = figures.where(F.col("panel") == "vehicle")
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("record_count", "vehicle_count", "speed_sum", "speed_n")]
+    total = by_vehicle.agg(*sums, F.max("latest_time").alias("latest_time"))
+    busiest = by_vehicle.where(F.col("item").isNotNull()).orderBy(F.desc("record_count"), "item").limit(top)
+    others = figures.where(F.col("panel").isin("speed", "hour") & F.col("item").isNotNull())
+    panels = total.select(F.lit("total").alias("panel"), F.lit("all").alias("item"), "*").union(others).union(busiest)
+    near = spatial.radius_search(served, **(radius or {}))
+    return dashboard.finish_panel(panels).union(dashboard.set_figures(near, "radius"))

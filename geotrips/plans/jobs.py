@@ -9,14 +9,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from geotrips.functions.geo import point_bytes
+from geotrips.functions.timeparts import utc_date
 from geotrips.operators import layers, serving
+from geotrips.operators.spatial import district_hours, with_district
 from geotrips.schemas import BROKER_RECORD, BRONZE
 from geotrips.plans.serving_table import ServingTable
 from geotrips.sources.messages import read_message_stream
 from geotrips.sources.tables import overwrite_table, read_table
 from geotrips.streaming import ingest as ingest_mod
 from geotrips.streaming import storage
+from geotrips.streaming.views import silver_rows
 
 
 # Layers are stored in one folder per event date, so date-bounded reads prune files.
@@ -84,6 +89,15 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, format:
     return read_table(spark, gold_path, format)
 
 
+def refresh_district_hours(
+    spark: SparkSession, bronze_path: str, districts: DataFrame, target_path: str, format: str = "parquet"
+) -> DataFrame:
+    """Replace the table of traffic by district and hour with that of the current bronze snapshot's valid rows."""
+    silver = layers.clean(read_table(spark, bronze_path, format))
+    overwrite_table(district_hours(silver, districts), target_path, format)
+    return read_table(spark, target_path, format)
+
+
 def export_to_serving(spark: SparkSession, silver: DataFrame, target: ServingTable) -> DataFrame:
     """Append every silver row to the serving table with new ids; a re-run appends again.
 
@@ -95,6 +109,25 @@ def export_to_serving(spark: SparkSession, silver: DataFrame, target: ServingTab
     return rows
 
 
+def stream_to_serving(
+    records: DataFrame, target: ServingTable, checkpoint: str, name: str = "stream", available_now: bool = True
+) -> StreamingQuery:
+    """Append the valid rows of each micro-batch of topic records to the serving database, with fresh ids.
+
+    Each batch is one transaction that also stores the batch's name (``name`` and its number),
+    so a batch that is processed again after a failure adds nothing. Use one name per checkpoint.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, run = batch.sparkSession, f"{name}-{batch_id}"
+        if not target.has_run(spark, run):
+            top = target.max_id(spark)
+            target.append(serving.to_serving_rows(batch, start_id=1 if top is None else int(top) + 1), run)
+
+    writer = silver_rows(records).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def export_gold(gold: DataFrame, url: str, table: str = "vehicle_stats", write_partitions: int = 4, **options: str) -> None:
     """Replace a database table with gold's per-vehicle stats, keeping the table's definition.
 
@@ -123,12 +156,55 @@ def merge_export(spark: SparkSession, silver: DataFrame, target: ServingTable) -
 
 
 def dedup_serving(spark: SparkSession, target: ServingTable) -> DataFrame:
-    """Remove later copies from the serving table, keeping the smallest id of each set."""
-    kept = serving.dedup(target.read(spark))
-    target.replace(kept)
+    """Remove later copies from the serving table, keeping the smallest id of each set.
+
+    A database deletes the surplus ids in place; a Parquet folder is rewritten without them.
+    """
+    current = target.read(spark).drop("geom")
+    kept = serving.dedup(current)
+    if target.url:
+        target.delete(current.select("id").join(kept.select("id"), "id", "left_anti"))
+    else:
+        target.replace(kept)
     return target.read(spark).drop("geom")
 
 
+def backfill_serving(spark: SparkSession, target: ServingTable, districts: DataFrame) -> DataFrame:
+    """Fill the district and the point of the database's rows; returns the table afterwards.
+
+    A missing or empty district becomes the one whose polygon contains the row's point; other
+    text stays. The point always follows from the coordinates. Only rows that change are sent
+    back, and all of them change in one transaction, so a second run changes nothing.
+    """
+    stored = with_district(target.read_stored(spark), districts, prefix="found_")
+    missing = F.coalesce(F.col("district_name") == "", F.lit(True))
+    filled = stored.select(
+        "id",
+        F.when(missing, F.coalesce("found_district_name", "district_name")).otherwise(F.col("district_name")).alias("new_name"),
+        point_bytes().alias("new_geom"),
+        "district_name",
+        "geom",
+    )
+    changed = filled.where(~(F.col("new_name").eqNullSafe(F.col("district_name")) & F.col("new_geom").eqNullSafe(F.col("geom"))))
+    target.update(changed.select("id", F.col("new_name").alias("district_name"), F.col("new_geom").alias("geom")))
+    return target.read_stored(spark)
+
+
+def reconcile_serving(silver: DataFrame, served: DataFrame, differences_path: str, format: str = "parquet") -> DataFrame:
+    """Per event date: rows in silver and in the serving table, and those missing or surplus there.
+
+    The values that differ are stored at ``differences_path``, each with its number of missing
+    and surplus copies. Nothing is joined: both tables are counted in one aggregate by value,
+    and the report adds up counts by date.
+    """
+    overwrite_table(serving.copy_differences(silver, served), differences_path, format)
+    differences = read_table(silver.sparkSession, differences_path, format)
+    rows = serving.signed_copies(silver, served).select("event_time", "silver_count", "serving_count")
+    both = rows.unionByName(differences.select("event_time", "missing_count", "surplus_count"), allowMissingColumns=True)
+    counts = ["silver_count", "serving_count", "missing_count", "surplus_count"]
+    return both.groupBy(utc_date("event_time").alias("event_date")).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+
+
 @dataclass
 class LayerPaths:
     """Storage layout of the layered pipeline under one root folder."""

@@ -108,3 +108,11 @@ def serving_id_assign(spark: SparkSession, folder: str, start: int = 1) -> DataF
 def message_json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rows encoded back into JSON message payloads."""
     return encode_messages(bronze(spark, folder))
+
+
+def district_hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic by district and hour from silver, stored under the checkpoint folder."""
+    use_utc(spark)
+    root = workspace(spark, "district_hourly_traffic")
+    districts = read_named(spark, folder, "districts")
+    return jobs.refresh_district_hours(spark, table_path(folder, "bronze_events"), districts, f"{root}/district_hours")

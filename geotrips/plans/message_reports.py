@@ -15,7 +15,7 @@ from geotrips.operators import approx, message_quality
 from geotrips.session import use_utc, workspace
 from geotrips.sources.messages import read_message_stream
 from geotrips.sources.tables import read_named, table_path
-from geotrips.streaming import ingest, storage, views
+from geotrips.streaming import ingest, storage, sync, views
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +142,11 @@ def ingest_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_vehicles(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Vehicles sending at least ``share`` of the valid messages."""
     return approx.heavy_hitters(stream_silver_refresh(spark, folder), share)
+
+
+def layer_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all layers up to date with the topic in one stream, and report what each then holds."""
+    root = workspace(spark, "layer_sync")
+    tables = sync.SyncedLayers(f"{root}/layers")
+    sync.sync_layers(record_stream(spark, folder), tables, f"{root}/checkpoint").awaitTermination()
+    return sync.describe_layers(spark, tables)

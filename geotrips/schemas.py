@@ -74,6 +74,20 @@ SERVING_COLUMNS = ["vehicle_id", "event_time", "latitude", "longitude", "speed"]
 # The serving table as the dashboard reads it (the point column is derived).
 SERVING_READ_COLUMNS = ["id", *SERVING_COLUMNS, "district_name"]
 
+# The serving table as a database stores it: the point as bytes a spatial index can take.
+SERVING_TABLE = T.StructType(
+    [
+        T.StructField("id", T.LongType(), nullable=False),
+        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("speed", T.DoubleType()),
+        T.StructField("district_name", T.StringType()),
+        T.StructField("geom", T.BinaryType()),
+    ]
+)
+
 # Columns of the raw monthly trip file, as it names them.
 TRIP_RECORD = (
     "hvfhs_license_num string, dispatching_base_num string, originating_base_num string, "
