@@ -21,6 +21,8 @@ MIN_METRES_PER_DEGREE = 110574.0
 WGS84_E2 = 0.00669437999014
 # Sine squared of half the arc from which two points count as nearly antipodal (about 172 degrees apart).
 _NEARLY_ANTIPODAL = 0.995
+#: No two points that far apart in arc are closer than this.
+LEAST_ANTIPODAL_METRES = 19_000_000.0
 _TINY = 1e-300
 
 
@@ -131,19 +133,28 @@ def geodesic_distance(
     The closed form stands outside any condition, so that generated code computes its shared
     parts once.
     """
-    lat1, lon1 = _col(lat1), _col(lon1)
-    lat2 = F.lit(float(lat2)) if isinstance(lat2, (int, float)) else _col(lat2)
-    lon2 = F.lit(float(lon2)) if isinstance(lon2, (int, float)) else _col(lon2)
-    mean, half, s = _half_angles(lat1, lon1, lat2, lon2)
+    near_only, far, ends = _near_distance(lat1, lon1, lat2, lon2)
+    return F.nanvl(F.coalesce(near_only, F.when(far, _antipodal_distance(*ends))), F.lit(None).cast("double"))
+
+
+def _near_distance(*ends: str | Column | float) -> tuple[Column, Column, list[Column]]:
+    """The closed form, null for nearly antipodal points; whether the points are such; and the ends as columns."""
+    ends = [F.lit(float(c)) if isinstance(c, (int, float)) else _col(c) for c in ends]
+    mean, half, s = _half_angles(*ends)
     far = ~F.isnan(s) & (s > _NEARLY_ANTIPODAL)
-    near_only = _closed_form(mean, half, s) + F.when(far, F.lit(None).cast("double")).otherwise(F.lit(0.0))
-    return F.nanvl(F.coalesce(near_only, F.when(far, _antipodal_distance(lat1, lon1, lat2, lon2))), F.lit(None).cast("double"))
+    return _closed_form(mean, half, s) + F.when(far, F.lit(None).cast("double")).otherwise(F.lit(0.0)), far, ends
 
 
 def within_distance(
     lat1: str | Column, lon1: str | Column, lat2: str | Column | float, lon2: str | Column | float, radius_m: float
 ) -> Column:
-    """Distance on the WGS 84 ellipsoid at most ``radius_m``; false or null otherwise."""
+    """Distance on the WGS 84 ellipsoid at most ``radius_m``; false or null otherwise.
+
+    Nearly antipodal points lie outside any radius below ``LEAST_ANTIPODAL_METRES``, so their
+    distance is only worked out for larger ones.
+    """
+    if radius_m < LEAST_ANTIPODAL_METRES:
+        return F.nanvl(_near_distance(lat1, lon1, lat2, lon2)[0], F.lit(None).cast("double")) <= F.lit(float(radius_m))
     return geodesic_distance(lat1, lon1, lat2, lon2) <= F.lit(float(radius_m))
 
 

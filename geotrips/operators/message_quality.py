@@ -37,11 +37,16 @@ def repeated(records: DataFrame) -> DataFrame:
 
 
 def event_times(records: DataFrame) -> DataFrame:
-    """Per record: event time text, its UTC instant, date and hour (null when unparseable)."""
-    text = decode_payload("value")["event_time"]
-    parsed = records.select("partition", "offset", "timestamp", text.alias("event_time_text")).withColumn(
-        "event_time", parse_event_time("event_time_text")
-    )
+    """Per record: event time text, its UTC instant, date and hour (null when unparseable).
+
+    Text and instant each go through a one-row generator, so whatever reads them sits above
+    the parse instead of repeating it.
+    """
+    kept = ["partition", "offset", "timestamp"]
+    text = decode_payload("value")["event_time"].alias("event_time_text")
+    texts = records.select(*kept, F.inline(F.array(F.struct(text))))
+    instant = F.struct("event_time_text", parse_event_time("event_time_text").alias("event_time"))
+    parsed = texts.select(*kept, F.inline(F.array(instant)))
     return parsed.select(
         "partition",
         "offset",

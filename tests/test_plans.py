@@ -1,6 +1,7 @@
 """Physical plans: filters reach the scan, top-k avoids a global sort, nothing runs in Python."""
 
 from geotrips.plans import dashboard_reports as dash
+from geotrips.plans import message_reports as msg
 from geotrips.plans import spatial_reports as sp
 from geotrips.plans import trip_reports as trip
 
@@ -55,7 +56,7 @@ def _catalog():
     from geotrips.plans import message_reports as msg
 
     helpers = {"served_points", "dashboard_rows", "filtered_rows", "trip_records", "bronze", "silver", "records",
-               "record_stream", "sample_trip_file", "publish_trip_messages", "read_trip_csv", "load_from_serving"}
+               "record_stream", "sample_trip_file", "publish_trip_messages", "read_trip_csv", "load_from_serving", "report_from_serving"}
     for module in (dash, sp, trip, layer, msg):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and name not in helpers:
@@ -89,3 +90,12 @@ def test_each_payload_is_parsed_once_under_silver_checks(spark, sf001):
     tree = df._jdf.queryExecution().executedPlan().toString()
     assert tree.count("from_json(") == 1, tree
     assert tree.count("as timestamp)") == 1, tree
+
+
+def test_late_arrivals_parse_each_payload_once(spark, sf001):
+    p = plan(msg.late_arrival_counts(spark, sf001))
+    assert p.count("from_json(") == 1
+
+
+def test_small_radius_has_no_antipodal_search(spark, sf001):
+    assert "sequence(" not in plan(sp.radius_filter(spark, sf001)).lower()
