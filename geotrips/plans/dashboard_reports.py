@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geotrips.functions.geo import make_point
 from geotrips.functions.labels import district_label as label_of
-from geotrips.operators import approx, dashboard, spatial
+from geotrips.operators import approx, daily, dashboard, spatial
 from geotrips.operators.filters import apply_filters
 from geotrips.plans.serving_table import ServingTable
 from geotrips.schemas import POINT
@@ -301,3 +301,17 @@ def report_from_serving(
     panels = total.select(F.lit("total").alias("panel"), F.lit("all").alias("item"), "*").union(others).union(busiest)
     near = spatial.radius_search(served, **(radius or {}))
     return dashboard.finish_panel(panels).union(dashboard.set_figures(near, "radius"))
+
+
+def kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures of every day and of the 7 and 28 days up to it, from stored daily summaries."""
+    path = workspace(spark, "kpi_trend")
+    daily.store_daily_summaries(filtered_rows(spark, folder), path)
+    return daily.trend(spark, path)
+
+
+KPI_TREND_SQL = f"""WITH {DASHBOARD_ROWS_SQL},
+dated AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, vehicle_id, speed FROM filtered),
+spans AS (SELECT DISTINCT day AS event_date, unnest([1, 7, 28]) AS days FROM dated)
+SELECT event_date, days, count(*) AS record_count, count(DISTINCT vehicle_id) AS vehicle_count, avg(speed) AS avg_speed
+FROM spans JOIN dated ON day BETWEEN event_date - days + 1 AND event_date GROUP BY event_date, days"""

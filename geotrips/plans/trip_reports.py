@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrips.functions.messages import encode_payload
-from geotrips.operators import trips
+from geotrips.operators import slices, trips
 from geotrips.schemas import MESSAGE, TRIP_RECORD
 from geotrips.session import checkpoint_root, use_utc, workspace
 from geotrips.sources.csv import read_csv, write_csv
@@ -164,3 +166,33 @@ def trip_message_publish(spark: SparkSession, folder: str) -> DataFrame:
 def read_trip_csv(spark: SparkSession, csv_path: str, schema=None) -> DataFrame:
     """Typed rows of a CSV trip sample; the raw file's schema applies when none is given."""
     return read_csv(spark, csv_path, schema or TRIP_RECORD)
+
+
+def trip_position_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip with the last served position of its licence at or before pickup."""
+    return slices.trip_positions(trip_records(spark, folder), read_named(spark, folder, "gps_points"))
+
+
+TRIP_POSITION_MATCH_SQL = """
+WITH usable AS (
+  SELECT vehicle_id, event_time, min(id) AS id, arg_min(latitude, id) AS latitude, arg_min(longitude, id) AS longitude
+  FROM gps_points
+  WHERE event_time IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+  GROUP BY vehicle_id, event_time
+)
+SELECT t.hvfhs_license_num, t.pickup_datetime, t.PULocationID, t.DOLocationID, p.id AS point_id, p.latitude, p.longitude,
+  CAST(floor((epoch_us(t.pickup_datetime) - epoch_us(p.event_time)) / 1e6) AS BIGINT) AS age_s
+FROM trip_records t ASOF LEFT JOIN usable p
+  ON t.hvfhs_license_num = p.vehicle_id AND t.pickup_datetime AT TIME ZONE 'UTC' >= p.event_time"""
+
+
+def operator_fleet_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per licence and day: most trips under way at once, when that was first, and the hours driven."""
+    return trips.fleet_demand(trip_records(spark, folder))
+
+
+def zone_demand_forecast(
+    spark: SparkSession, folder: str, start: dt.datetime = dt.datetime(2026, 1, 25), days: int = 7
+) -> DataFrame:
+    """Expected beside actual trips per pickup zone and hour of the week from ``start``."""
+    return trips.demand_forecast(trip_records(spark, folder), read_named(spark, folder, "zones"), start, days)

@@ -27,6 +27,8 @@ CASES = [
     (dash.dashboard_points_load, dash.DASHBOARD_POINTS_LOAD_SQL),
     (dash.filtered_csv_export, dash.FILTERED_CSV_EXPORT_SQL),
     (dash.district_label, dash.DISTRICT_LABEL_SQL),
+    (dash.kpi_trend, dash.KPI_TREND_SQL),
+    (trip.trip_position_match, trip.TRIP_POSITION_MATCH_SQL),
     (geo.position_grid_counts, geo.POSITION_GRID_COUNTS_SQL),
     (geo.radius_filter, geo.RADIUS_FILTER_SQL),
     (geo.radius_search, geo.RADIUS_SEARCH_SQL),
