@@ -13,6 +13,7 @@ toxic and then keeps only those that the network itself finds about as toxic as
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -39,7 +40,12 @@ DROPPED = 0.5
 PULL = np.array([5.0, 5.0, 0.1])
 #: Words whose network input a worker keeps.
 CACHED_WORDS = 200_000
-_TRIM = ".,;:!?\"'()[]{}*#$%&|<>=+-_/"
+#: Longest word read at once, and how far the pieces of a longer one overlap.
+PIECE, OVERLAP = 12, 8
+#: Lengths of the character runs taken from every place of a word, its marked ends included.
+RUN_LENGTHS = (4, 6)
+_WIDTH = 1 + sum(PIECE + 3 - n for n in RUN_LENGTHS)
+_BREAK = re.compile(r"[\W_]+")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -56,10 +62,10 @@ class ToxicityModel:
 
     def features(self, word: str) -> list[int]:
         """Rows of the embeddings that a word adds up: its own, and one for each character run."""
-        word = word.strip(_TRIM).lower()
-        marked = f"<{word}>".encode()
-        runs = marked[:4], marked[:5], marked[:6], marked[:8], marked[-5:]
-        return [self.words.get(word, 0), *(MAX_WORDS + 1 + zlib.crc32(run, n) % CHARACTER_RUNS for n, run in enumerate(runs))]
+        marked = f"<{word}>"
+        runs = [marked[i : i + n].encode("utf-8", "replace") for n in RUN_LENGTHS for i in range(len(marked) - n + 1)]
+        rows = [self.words.get(word, 0), *(MAX_WORDS + 1 + zlib.crc32(run) % CHARACTER_RUNS for run in runs)]
+        return rows + [0] * (_WIDTH - len(rows))
 
     def rows(self, words: Iterable[str]) -> np.ndarray:
         """Features of each word, 0 (an embedding of zeros) in place of those not in use."""
@@ -67,6 +73,19 @@ class ToxicityModel:
         return np.where(self.live[rows], rows, 0)
 
 
+def read_words(text: str | None) -> list[str]:
+    """Every letter and digit of a text, in lower case, in words of at most ``PIECE`` characters.
+
+    Punctuation parts words. A longer word, or a sentence in a script without spaces, is read in
+    pieces that overlap, so that no part of it goes unseen.
+    """
+    words = _BREAK.sub(" ", (text or "").lower()).split()
+    if all(len(w) <= PIECE for w in words):
+        return words
+    step = PIECE - OVERLAP
+    return [w[i : i + PIECE] for w in words for i in range(0, max(1, len(w) - OVERLAP), step)]
+
+
 def windows(n_words: int) -> np.ndarray:
     """First words of the windows that cover a text; a text without words has one, empty."""
     return np.arange(0, max(1, n_words - STRIDE), STRIDE)
@@ -130,23 +149,30 @@ def _gradients(error: np.ndarray, kept: tuple, w: dict[str, np.ndarray]) -> tupl
     return np.concatenate([d_ahead, d_back[::-1]], axis=2), own
 
 
+def _sum_by(group: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each group; groups are numbered from 0 without gaps."""
+    order = np.argsort(group, kind="stable")
+    return np.add.reduceat(rows[order], np.searchsorted(group[order], np.arange(group.max() + 1)), axis=0)
+
+
 def _train_windows(feats: np.ndarray, ids: np.ndarray, labels: np.ndarray, w: dict[str, np.ndarray], state: dict, rng: np.random.Generator) -> None:
     """One pass of Adam over windows of word numbers (-1: no word); feats has each word's embedding rows."""
     for rows in np.array_split(rng.permutation(len(ids)), max(1, len(ids) // 128)):
         at = ids[rows].T
         mask = (at >= 0).astype(np.float32)[..., None]
-        rows_in = feats[at]
+        words, place = np.unique(at, return_inverse=True)
+        rows_in = feats[words]
         rows_in = np.where(rng.random(rows_in.shape) < DROPPED, 0, rows_in)  # so that no single feature decides
-        x = w["embeddings"][rows_in].sum(axis=2)
+        x = w["embeddings"][rows_in].sum(axis=1)[place.reshape(at.shape)]
         logit, kept = _forward(x @ w["input"][:-1] + w["input"][-1], mask, w)
         error = ((_sigmoid(logit) - labels[rows]) / len(rows)).astype(np.float32)
         d_inputs, grads = _gradients(error, kept, w)
         d_inputs *= mask
         flat = d_inputs.reshape(-1, 6 * HIDDEN)
         grads["input"] = np.vstack([x.reshape(-1, EMBEDDING).T @ flat, flat.sum(axis=0)])
+        d_words = _sum_by(place.reshape(-1), flat @ w["input"][:-1].T)
         used, places = np.unique(rows_in, return_inverse=True)
-        d_used = np.zeros((len(used), EMBEDDING), np.float32)
-        np.add.at(d_used, places.reshape(-1), np.repeat(flat @ w["input"][:-1].T, feats.shape[1], axis=0))
+        d_used = _sum_by(places.reshape(-1), np.repeat(d_words, feats.shape[1], axis=0))
         state["step"] += 1
         for name, grad, rows_of in [*((n, g, slice(None)) for n, g in grads.items()), ("embeddings", d_used, used)]:
             mean, square = state[name]
@@ -160,8 +186,8 @@ def _train_windows(feats: np.ndarray, ids: np.ndarray, labels: np.ndarray, w: di
 def fit(texts: list[str | None], labels: list[int], rate: float | None = None, seed: int = 5, rounds: int = 6) -> ToxicityModel:
     """Fit on labelled texts (1: toxic); ``rate`` is the share of toxic texts where these come from."""
     rng = np.random.default_rng(seed)
-    split = [(t or "").split() for t in texts]
-    counts = Counter(w.strip(_TRIM).lower() for words in split for w in set(words))
+    split = [read_words(t) for t in texts]
+    counts = Counter(w for words in split for w in set(words))
     common = [w for w, n in counts.most_common(MAX_WORDS) if n >= MIN_TEXTS]
     model = ToxicityModel({w: i + 1 for i, w in enumerate(common)}, {})
     shapes = {"embeddings": (MAX_WORDS + 1 + CHARACTER_RUNS, EMBEDDING), "input": (EMBEDDING + 1, 6 * HIDDEN), "ahead": (HIDDEN, 3 * HIDDEN), "back": (HIDDEN, 3 * HIDDEN), "attention": (2 * HIDDEN,), "out": (2 * HIDDEN + 1,)}
@@ -240,7 +266,7 @@ class Scorer:
         self.inputs = np.zeros((0, 6 * HIDDEN), np.float32)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        split = [(t or "").split() for t in texts]
+        split = [read_words(t) for t in texts]
         new = set().union(*split).difference(self.number)
         if len(self.number) + len(new) > CACHED_WORDS:
             self.number, self.inputs = {}, self.inputs[:0]
@@ -280,7 +306,11 @@ def train(texts: DataFrame, labels: DataFrame, label: str = "toxic", key: str =
 
 
 def score(texts: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, score) for each row, from all windows of its text; null and empty texts have one empty window."""
+    """(key, score) for each row, from all windows of its text.
+
+    Null and empty texts have one empty window, repeated rows are scored each, and other
+    columns, whatever their names, play no part. An empty table has no scores.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         scorer = Scorer(model)

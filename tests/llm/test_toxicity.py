@@ -54,4 +54,24 @@ def test_the_worst_window_decides_and_odd_rows_score():
     scores = toxicity.Scorer(model).scores([long, f"{long} grumblefoot {long}", None, "", "x" * 100_000])
     assert scores[1] > 0.5 > scores[0]
     assert ((scores >= 0) & (scores <= 1)).all()
+    hidden = ["grumblefoot", "you...grumblefoot...ok", "word1/grumblefoot/word2", "GRUMBLEFOOT!", "asgrumblefootish", "wordwordwordgrumblefootwordword"]
+    found = toxicity.Scorer(model).scores([*hidden, "word1word2/word3...word4"])
+    assert found[:-1].min() > 0.5 > found[-1]
     assert np.allclose(toxicity.Scorer(toxicity.fit([], [])).scores([None, "a b"]), 0.5, atol=0.5)
+
+
+def test_words_cover_every_letter():
+    words = toxicity.read_words("A_b, c\u00e9! " + "abcdefghijklmnopqrstuvwxyz" + " \u4e2d\u6587" * 2)
+    assert words[:3] == ["a", "b", "c\u00e9"] and words[-1] == "\u4e2d\u6587"
+    assert {w[i : i + 8] for w in words for i in range(len(w) - 7)} == {"abcdefghijklmnopqrstuvwxyz"[i : i + 8] for i in range(19)}
+
+
+def test_odd_tables(spark):
+    # Made-up texts; the extra columns have the names that the operator itself uses.
+    model = toxicity.fit(["a b", "c d"] * 4, [0, 1] * 4)
+    rows = [(1, "a b", 0.1, "x"), (1, "a b", 0.1, "x"), (None, None, None, None), (2, "", 0.2, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, key string")
+    got = toxicity.score(docs, model)
+    assert got.columns == ["doc_id", "score"]
+    assert sorted(str(r.doc_id) for r in got.collect()) == ["1", "1", "2", "None"]
+    assert toxicity.score(docs.limit(0), model).collect() == []
