@@ -15,13 +15,13 @@ Each shard then gets the code lengths of its own runs back.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -261,7 +261,7 @@ def score_texts(texts: DataFrame, training: Column, key: str = "doc_id", text: s
                     key=batch.column("key").slice(start, len(part)).to_pylist(),
                     **_known_words(part, table),
                 )
-                yield batch_of(1, shard=[shard], texts=[zlib.compress(_END.join(part), 1)])
+                yield batch_of(1, shard=[shard], texts=[zstandard.compress(_END.join(part), 5)])
                 learned = batch.column("learned").slice(start, len(part)).to_numpy(zero_copy_only=False)
                 distinct, counts = distinct_runs(part, learned)
                 parts = _parts(distinct, n_parts)
@@ -282,7 +282,7 @@ def score_texts(texts: DataFrame, training: Column, key: str = "doc_id", text: s
     codes = _part_codes(shards.where("part is not null").select("shard", "part", "runs", "counts"))
 
     def add_up(these: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        scores = _shard_scores(zlib.decompress(these["texts"][0]).split(_END), found, n_parts)
+        scores = _shard_scores(zstandard.decompress(these["texts"][0]).split(_END), found, n_parts)
         return pd.DataFrame({"row": these["shard"][0] + np.arange(len(scores)), "score": scores})
 
     scores = shards.where("texts is not null").select("shard", "texts").groupBy("shard").cogroup(codes.groupBy("shard")).applyInPandas(add_up, "row long, score double")
