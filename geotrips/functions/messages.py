@@ -17,6 +17,7 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _END = "_end"
 _KEY = r'(?<!\\)"({})"(\s*:\s*)'
 _NUMBER = r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])"
+_QUOTED_NUMBER = r'"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"'
 #: A short quoted text, which the parser might take for NaN or an infinity.
 _SHORT_TEXT = r'"(?:[^"\\\p{Cntrl}]|\\u[0-9a-fA-F]{4}){3,9}"'
 
@@ -60,6 +61,23 @@ def decode_payload(value: str | Column = "value") -> Column:
     return _parsed(value, fields, lambda p: F.struct(*[p[f.name].alias(f.name) for f in fields]), _typed_as_sent)
 
 
+def repair_payload(value: str | Column = "value") -> Column:
+    """Payload text with known sender faults repaired, for :func:`decode_payload`.
+
+    An array of one object counts as that object, keys match the field names in any ASCII
+    letter case, and a quoted number in a numeric field counts as that number. Null if several
+    keys then stand for one field, since none of them can be preferred.
+    """
+    text = F.regexp_replace(payload_text(value), r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*\z", "$1")
+    for name in schemas.MESSAGE_FIELDS:
+        text = F.regexp_replace(text, "(?i)" + _KEY.format(name), f'"{name}"$2')
+    numeric = "|".join(f.name for f in schemas.MESSAGE.fields if not isinstance(f.dataType, T.StringType))
+    text = F.regexp_replace(text, _KEY.format(numeric) + _QUOTED_NUMBER, '"$1"$2$3')
+    keys = F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"}))
+    fields = F.filter(keys, lambda key: key.isin(schemas.MESSAGE_FIELDS))
+    return F.when(F.size(fields) == F.size(F.array_distinct(fields)), text)
+
+
 def decode_messages(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Flatten decoded payloads into the ten typed message fields (event_time stays text).
 

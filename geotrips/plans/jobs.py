@@ -223,6 +223,10 @@ class LayerPaths:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.root}/_changes"
+
     @property
     def bronze_checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/bronze"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geotrips.functions.messages import decode_messages
 from geotrips.operators import approx, message_quality
+from geotrips.plans.corrections import replay_quarantine, store_with_quarantine
 from geotrips.session import use_utc, workspace
 from geotrips.sources.messages import read_message_stream
 from geotrips.sources.tables import read_named, table_path
@@ -150,3 +151,32 @@ def layer_sync(spark: SparkSession, folder: str) -> DataFrame:
     tables = sync.SyncedLayers(f"{root}/layers")
     sync.sync_layers(record_stream(spark, folder), tables, f"{root}/checkpoint").awaitTermination()
     return sync.describe_layers(spark, tables)
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that silver rejects at first and takes once their sender's faults are repaired."""
+    root = workspace(spark, "quarantine_replay")
+    store_with_quarantine(records(spark, folder), f"{root}/silver", f"{root}/quarantine")
+    return replay_quarantine(spark, f"{root}/silver", f"{root}/quarantine", f"{root}/recovered", f"{root}/_changes")
+
+
+def stream_reporting_gaps(spark: SparkSession, folder: str, silent_s: int = views.SILENT_AFTER_SECONDS) -> DataFrame:
+    """Every span of more than ``silent_s`` seconds in which a vehicle sent no position, kept current by a stream."""
+    root = workspace(spark, "stream_reporting_gaps")
+    _run(views.stream_active_spans(record_stream(spark, folder), f"{root}/spans", f"{root}/_checkpoints/spans", silent_s))
+    spans = views.read_current(spark, f"{root}/spans", ["vehicle_id", "slice"])
+    if spans is None:
+        spans = spark.createDataFrame([], "vehicle_id string, slice bigint, first_time timestamp, last_time timestamp")
+    return views.silences(spans, silent_s)
+
+
+# Silences of more than a day among valid rows (vehicle_id, event_time) in a view named ``silver``.
+REPORTING_GAPS_SQL = """
+SELECT vehicle_id, event_time AS silent_from, silent_until,
+  CAST(floor((epoch_us(coalesce(silent_until, newest)) - epoch_us(event_time)) / 1e6) AS BIGINT) AS silence_s
+FROM (
+  SELECT vehicle_id, event_time, max(event_time) OVER () AS newest,
+    lead(event_time) OVER (PARTITION BY vehicle_id ORDER BY event_time) AS silent_until
+  FROM silver
+)
+WHERE epoch_us(coalesce(silent_until, newest)) - epoch_us(event_time) > 86400000000"""
