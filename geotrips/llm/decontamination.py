@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +114,15 @@ class ItemIndex:
         return best
 
 
+def _indexes(benchmark: DataFrame, item: str, item_text: str) -> Iterator[ItemIndex]:
+    """The benchmark's items in indexes of about ``ITEMS_AT_ONCE``; one, if it has none."""
+    items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text"))
+    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    for i in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i)
+        yield ItemIndex([tuple(r) for r in part.collect()])
+
+
 def find_leaks(
     texts: DataFrame,
     benchmark: DataFrame,
@@ -129,13 +139,9 @@ def find_leaks(
     Repeated rows each give their own result. Words are compared in lower case and without
     ASCII punctuation.
     """
-    items = benchmark.select(F.col(item).cast("long").alias("item"), F.col(item_text).alias("text"))
     rows = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    passes = max(1, -(-items.count() // ITEMS_AT_ONCE))
     found = None
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i)
-        index = ItemIndex([tuple(r) for r in part.collect()])
+    for index in _indexes(benchmark, item, item_text):
 
         def run(batches: Iterator[pd.DataFrame], index: ItemIndex = index) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -151,6 +157,19 @@ def find_leaks(
     return found.withColumnsRenamed({"key": key, "item": item})
 
 
-def drop_leaks(texts: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The texts in which no benchmark passage was found; rows with a null key all stay."""
-    return texts.join(find_leaks(texts, benchmark, key, text).select(key).distinct(), key, "left_anti").select(texts.columns)
+def drop_leaks(
+    texts: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text", similarity: float = SIMILARITY
+) -> DataFrame:
+    """The rows whose text repeats no benchmark item, with all their columns.
+
+    Each row is judged by its own text in the pass that reads it, whatever its key, so no
+    text is shuffled.
+    """
+    for index in _indexes(benchmark, item, item_text):
+
+        def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not index.leaks(t, similarity) for t in batch.column(text).to_pylist()], pa.bool_()))
+
+        texts = texts.mapInArrow(run, texts.schema)
+    return texts

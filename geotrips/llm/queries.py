@@ -95,7 +95,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC archives and read back: payload size, digest and kind of record."""
-    records = warc.read_records(warc.archive_pages(read(spark, folder, "pages")))
+    records = warc.read_records(warc.archive_pages(read(spark, folder, "pages")), payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

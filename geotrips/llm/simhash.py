@@ -28,6 +28,8 @@ from geotrips.llm.common import byte_words
 from geotrips.session import checkpoint_root
 
 SEED = 42
+#: A fingerprint is common if it has more than one in so many rows.
+COMMON_PARTS = 10_000
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -122,12 +124,16 @@ def near_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text", s
     """
     checkpoint_root(texts.sparkSession)
     prints = fingerprints(texts, key, text, shingle_words).checkpoint()
-    first = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    first = prints.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("n"))
     roots = components(near_links(prints)).select(F.col("a").alias("fingerprint"), F.col("b").alias("root"))
     rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select(
+    groups = rooted.join(smallest, "root").select("fingerprint", "component_id", "n").checkpoint()
+    # Fewer than COMMON_PARTS fingerprints hold more than that part of the rows each. They go to
+    # every task, so that no task gets all copies of one text.
+    common = F.broadcast(groups.where(F.col("n") * COMMON_PARTS > prints.count()))
+    others = prints.join(common, "fingerprint", "left_anti").join(groups, "fingerprint")
+    return prints.join(common, "fingerprint").unionByName(others).select(
         key, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -29,7 +29,11 @@ from geotrips.session import workspace
 
 #: Payloads of at least this many bytes are stored once.
 REVISIT_BYTES = 1000
+#: What a revisit record says about its payload: that it equals another record's.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ = 1 << 20
+#: Payload bytes that a reader gathers before it hands rows on.
+_PAYLOADS_AT_ONCE = 16 << 20
 _INDEX = "archive string, offset long, length long, record string"
 
 
@@ -46,34 +50,42 @@ def _record_name(key: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html") -> None:
+def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", body: str = "html", date: Column | None = None) -> None:
     """One record for each page, in gzip archives of one stream each.
 
     Of equal payloads of at least ``REVISIT_BYTES`` the page with the largest key is stored;
     the others become revisit records that refer to it. A null body counts as empty; rows
     without a key are stored but never referred to. Control characters in a URL are left out.
+    ``date`` says when a page was captured, by default the time of writing.
     """
+    captured = F.coalesce(F.current_timestamp() if date is None else date, F.current_timestamp())
     rows = pages.select(
         F.col(key).cast("long").alias("key"),
         F.coalesce(F.regexp_replace(F.col(url).cast("string"), r"[\x00-\x20\x7F]+", ""), F.lit("")).alias("url"),
         F.coalesce(F.col(body).cast("string"), F.lit("")).alias("body"),
+        F.date_format(F.to_utc_timestamp(captured, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
     ).withColumns({"digest": F.sha1(F.col("body").cast("binary")), "size": F.octet_length("body")})
-    holders = rows.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max("key").alias("holder"), F.count("*").alias("n")).where("n > 1 and holder is not null")
-    revisit = F.col("holder").isNotNull() & ~F.col("key").eqNullSafe(F.col("holder"))
+    # Bodies meet their holder by key, so copies of one page are dealt to many tasks.
+    large = rows.where((F.col("size") >= REVISIT_BYTES) & F.col("key").isNotNull()).select("key", "digest")
+    holders = large.groupBy("digest").agg(F.max("key").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = large.join(holders, "digest").where("key <> holder").distinct()
+    revisit = F.col("holder").isNotNull()
     kept = F.when(revisit, "").otherwise(F.col("body"))
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         _field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         _field("WARC-Record-ID", _record_name(F.col("key"))),
+        _field("WARC-Date", F.col("date")),
         _field("WARC-Target-URI", F.col("url")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         _field("WARC-Payload-Length", F.col("size").cast("string")),
-        F.when(revisit, _field("WARC-Refers-To", _record_name(F.col("holder")))).otherwise(""),
+        F.when(revisit, F.concat(_field("WARC-Refers-To", _record_name(F.col("holder"))), _field("WARC-Profile", F.lit(REVISIT_PROFILE)))).otherwise(""),
         _field("Content-Length", F.octet_length(kept).cast("string")),
         F.lit("\r\n"),
         kept,
     )
-    rows.join(holders, "digest", "left").select(record.alias("value")).write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(folder)
+    records = rows.join(revisits, ["key", "digest"], "left").select(record.alias("value"))
+    records.write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(folder)
 
 
 def records(stream: BinaryIO) -> Iterator[bytes]:
@@ -131,12 +143,16 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     return stored(archives.select("path").mapInPandas(run, _INDEX), "warc-index")
 
 
-def read_records(index: DataFrame) -> DataFrame:
+def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     """(page_id, record_type, refers_to, payload_bytes, payload_digest, payload) of the records in an index.
 
     Sizes and digests of stored payloads are taken from the payload itself, those of revisits
-    from the record's head.
+    from the record's head. Without ``payloads`` that column is left out.
     """
+    columns = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", *(["payload"] if payloads else [])]
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
     def page(name: str | None) -> int | None:
         number = (name or "").removeprefix("<urn:page:").removesuffix(">")
@@ -146,7 +162,7 @@ def read_records(index: DataFrame) -> DataFrame:
         for batch in batches:
             for archive, members in batch.groupby("archive"):
                 store, path = _open(archive)
-                rows = []
+                rows, held = [], 0
                 with store.open_input_file(path) as file:
                     for offset, length in zip(members["offset"], members["length"], strict=True):
                         file.seek(offset)
@@ -155,11 +171,15 @@ def read_records(index: DataFrame) -> DataFrame:
                         whole = fields["warc-type"] == "response"
                         size = len(payload) if whole else int(fields["warc-payload-length"])
                         digest = hashlib.sha1(payload).hexdigest() if whole else fields["warc-payload-digest"].removeprefix("sha1:")
-                        rows.append((page(fields["warc-record-id"]), fields["warc-type"], page(fields.get("warc-refers-to")), size, digest, payload))
-                yield pd.DataFrame(rows, columns=["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-    return index.mapInPandas(run, schema)
+                        rows.append((page(fields["warc-record-id"]), fields["warc-type"], page(fields.get("warc-refers-to")), size, digest, *([payload] if payloads else [])))
+                        held += len(payload) if payloads else 0
+                        if held >= _PAYLOADS_AT_ONCE:
+                            yield frame(rows)
+                            rows, held = [], 0
+                yield frame(rows)
+
+    schema = "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string"
+    return index.mapInPandas(run, schema + (", payload binary" if payloads else ""))
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:

@@ -68,3 +68,14 @@ def test_items_in_several_passes_and_empty_tables(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in dc.find_leaks(docs, table).collect()) == sorted([(i, i) for i in range(9)] * 2)
     assert dc.find_leaks(docs.limit(0), table).count() == 0
     assert dc.find_leaks(docs, table.limit(0)).count() == 0
+
+
+def test_dropping_leaks_shuffles_no_text(spark, monkeypatch):
+    monkeypatch.setattr(dc, "ITEMS_AT_ONCE", 2)
+    items = [(i, f"item {i} has its own seven words {i}") for i in range(5)]
+    rows = [(None, items[0][1], "a"), (1, items[4][1], "b"), (1, "a clean text with the same id", "c"), (2, None, None), (3, "", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
+    kept = dc.drop_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[2:], key=str)
+    assert "Exchange" not in kept._jdf.queryExecution().toString()

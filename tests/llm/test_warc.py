@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import json
+from datetime import datetime
 from pathlib import Path
 
 from geotrips.llm import warc
@@ -36,6 +37,18 @@ def test_round_trip(spark):
         members = [gzip.decompress(data[x["offset"] : x["offset"] + x["length"]]) for x in listed]
         assert b"".join(members) == gzip.decompress(data)
         assert all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+        heads = [warc.head_fields(m[: m.index(b"\r\n\r\n")]) for m in members]
+        assert all(datetime.strptime(h["warc-date"], "%Y-%m-%dT%H:%M:%SZ") for h in heads)
+        assert all(("warc-profile" in h) == (h["warc-type"] == "revisit") for h in heads)
+
+
+def test_payloads_in_parts_and_without(spark, monkeypatch):
+    monkeypatch.setattr(warc, "_PAYLOADS_AT_ONCE", 2000)
+    pages = spark.createDataFrame([(i, "u", f"{i}" * 1500) for i in range(9)] + [(9, "u", "8" * 1500)], "page_id long, url string, html string")
+    index = warc.archive_pages(pages)
+    got = {r.page_id: bytes(r.payload).decode() for r in warc.read_records(index).collect()}
+    assert got == {i: f"{i}" * 1500 for i in range(8)} | {8: "", 9: "8" * 1500}
+    assert "payload" not in warc.read_records(index, payloads=False).columns
 
 
 def test_pages_of_the_corpus(spark, odd):
