@@ -1,10 +1,10 @@
 """Exact token counts of whole texts by a tokenizer that drops white space.
 
 No token then spans white space, so a text has as many tokens as its words have in all, and
-few words need the tokenizer. Frequent words, found from counts over all texts, are encoded
-once and their lengths go to every task as one bounded table. Other words are encoded in
-batches where they occur and kept in a bounded cache for the rest of the task. Words never
-leave their task; only each task's most frequent ones are gathered to build the table.
+few words need the tokenizer. Words that are frequent in a small sample are encoded once and
+their lengths go to every task as one bounded table. Other words are encoded in batches where
+they occur and kept in a bounded cache for the rest of the task. So every text is counted
+whole and exactly, whatever the table holds, in one pass and without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words in the table sent to every task, and in each task's contribution to it.
-TABLE_WORDS, TASK_WORDS = 50_000, 20_000
+#: Words in the table sent to every task.
+TABLE_WORDS = 50_000
+#: Texts from which the table's words are drawn, and how many characters of each are looked at.
+SAMPLE_TEXTS, SAMPLE_CHARS = 4_000, 5_000
 #: Words longer than this stay out of the table, which bounds its size in bytes.
 TABLE_WORD_BYTES = 64
 #: Distinct words counted or cached by a task at once.
@@ -32,21 +34,10 @@ def _encode(tokenizer: Tokenizer, words: list[bytes]) -> dict[bytes, int]:
 
 
 def frequent_words(texts: DataFrame, text: str = "text") -> list[bytes]:
-    """The most frequent words over all texts, as far as each task's own most frequent ones tell."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
-        for batch in batches:
-            for t in batch["text"]:
-                counts.update((t or "").encode().split())
-                if len(counts) > CACHED_WORDS:
-                    counts = Counter(dict(counts.most_common(CACHED_WORDS // 2)))
-        top = [(w, n) for w, n in counts.most_common(TASK_WORDS) if n > 1 and len(w) <= TABLE_WORD_BYTES]
-        yield pd.DataFrame(top, columns=["word", "n"])
-
-    counts = texts.select(F.col(text).alias("text")).mapInPandas(run, "word binary, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(TABLE_WORDS)
-    return [bytes(r.word) for r in top.collect()]
+    """The most frequent words of a sample of the texts, which only decide what is looked up fast."""
+    sample = texts.select(F.substring(F.col(text), 1, SAMPLE_CHARS).alias("text")).limit(SAMPLE_TEXTS)
+    counts = Counter(w for row in sample.collect() for w in (row.text or "").encode().split() if len(w) <= TABLE_WORD_BYTES)
+    return [w for w, _ in counts.most_common(TABLE_WORDS)]
 
 
 def count_tokens(texts: DataFrame, tokenizer_file: str, limit: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
