@@ -117,16 +117,33 @@ def with_standin_positions(messages: DataFrame, seed: int = 7) -> DataFrame:
     )
 
 
+def first_files(df: DataFrame, n: int) -> list[str]:
+    """The first files of a Parquet scan, by path, that hold ``n`` rows between them.
+
+    Rows are counted from the files' footers. As every file listed has a row, no more than
+    ``n`` of them are looked at.
+    """
+    counts = df.select(F.col("_metadata.file_path").alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+    files, held = [], 0
+    for file, rows in counts.orderBy("file").limit(n).collect():
+        if held >= n:
+            break
+        files.append(file)
+        held += rows
+    return files
+
+
 def head_in_stored_order(df: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows of a Parquet table in stored order (files by path, rows by position).
 
-    Rows past position ``n`` of their file are dropped before the top-k, so each
-    task keeps at most ``n`` rows and no global sort runs.
+    Only the files that hold these rows are read. Rows past position ``n`` of their file are
+    dropped before the top-k, so each task keeps at most ``n`` rows and no global sort runs.
     """
     path, idx = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     cols = [F.col(f"`{c}`") for c in df.columns]
     return (
-        df.select(*cols, path.alias("_file"), idx.alias("_row"))
+        df.where(path.isin(first_files(df, n)))
+        .select(*cols, path.alias("_file"), idx.alias("_row"))
         .filter(F.col("_row") < n)
         .orderBy("_file", "_row")
         .limit(n)

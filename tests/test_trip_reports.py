@@ -88,3 +88,21 @@ def test_a_vehicle_with_most_rows_in_one_hour_is_spread(spark):
     metres = sum(abs(b[2] - a[2]) for a, b in zip(ordered, ordered[1:], strict=False)) * 110_750
     assert tracks["hot"].point_count == 18_000 and abs(tracks["hot"].track_m / metres - 1) < 0.001
     assert [got[t] for t in sorted(got)] == [(None, None), (1, 0), (7, 0), (599, 9999 - 599)]
+
+
+def test_a_sample_reads_only_the_first_files(spark, scratch):
+    for part in range(6):
+        spark.range(part * 10, part * 10 + 10).coalesce(1).write.parquet(f"{scratch}/trips/part={part}")
+    spark.range(0).write.parquet(f"{scratch}/trips/part=6")
+    table = spark.read.parquet(f"{scratch}/trips")
+    assert [f.split("part=")[1][0] for f in trips.first_files(table, 25)] == ["0", "1", "2"]
+    assert trips.first_files(table, 0) == []
+    assert len(trips.first_files(table, 1000)) == 6
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sample = trips.head_in_stored_order(table, 25)
+        plan = sample._jdf.queryExecution().executedPlan()
+        assert [r.id for r in sample.collect()] == list(range(25))
+        assert plan.collectLeaves().head().metrics().get("numFiles").get().value() == 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
