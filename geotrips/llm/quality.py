@@ -92,7 +92,7 @@ def _word_vectors(documents: list[list[int]], names: list[str], reach: int = 2)
         places = rng.choice(DIMENSIONS, 8, replace=False)
         own[i, places] = np.repeat([1, -1], 4)
     near = np.zeros_like(own)
-    for ids in map(np.asarray, documents):
+    for ids in (np.array(d, np.int64) for d in documents):
         for step in range(1, reach + 1):
             np.add.at(near, ids[step:], own[ids[:-step]])
             np.add.at(near, ids[:-step], own[ids[step:]])

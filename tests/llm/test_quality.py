@@ -36,3 +36,8 @@ def test_odd_rows_and_empty_tables(spark):
     assert {r.text for r in kept.collect()} >= {"some plain words here"}
     assert "LOUD!! WORDS!! ONLY!!" not in {r.text for r in kept.collect()}
     assert quality.score(docs.limit(0), quality.train(docs.limit(0), labels)).count() == 0
+
+
+def test_labelled_texts_may_be_empty():
+    model = quality.fit(["plain words", None, "", "LOUD!!"] * 10, [1, 0, 0, 0] * 10)
+    assert all(0 <= s <= 1 for s in model.scores(model.pooled(["plain words", "", None])))
