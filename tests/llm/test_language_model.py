@@ -1,7 +1,9 @@
 import math
+import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from geotrips.llm import language_model as lm
@@ -69,6 +71,30 @@ def test_runs_counted_in_pieces(monkeypatch):
     assert whole[1].sum() == 11 and (np.diff(whole[0]) > 0).all()
 
 
+def test_scoring_a_shard_costs_little_more_than_naming_its_runs():
+    """Code lengths are dealt out along one sort, not looked up byte by byte."""
+    rng = np.random.default_rng(5)
+    words = [bytes(w) for w in rng.integers(97, 123, (40_000, 7), np.uint8)]
+    texts = [b" ".join(words[i] for i in rng.integers(0, len(words), 500)) for _ in range(1000)]
+    distinct, _ = lm.distinct_runs(texts, np.zeros(len(texts), bool))
+    found = pd.DataFrame({"part": [0], "codes": [np.full(len(distinct), -0.5, "<f4").tobytes()]})
+
+    def seconds(job):
+        start = time.process_time()
+        job()
+        return time.process_time() - start
+
+    naming = min(seconds(lambda: lm.distinct_runs(texts, np.zeros(len(texts), bool))) for _ in range(3))
+    scoring = min(seconds(lambda: lm._shard_scores(texts, found, 1)) for _ in range(3))
+    assert scoring < 3 * naming
+    assert lm._shard_scores(texts, found, 1).tolist() == [-0.5 * (len(t) + 1) for t in texts]
+
+
+def test_a_shard_numbers_all_its_texts(monkeypatch):
+    monkeypatch.setattr(lm, "SHARD_TEXTS", 3)
+    assert [(start, len(part)) for start, part in lm._chunks(["a", None, "", "b", "c", "d", "e"])] == [(0, 3), (3, 3), (6, 1)]
+
+
 def test_the_end_is_known_however_small_the_table(spark, monkeypatch):
     monkeypatch.setattr(lm, "TABLE_WORDS", 2)
     docs = spark.createDataFrame([(1, "a a a b b b c c c"), (2, "a b c"), (3, "d")], "doc_id long, text string")
